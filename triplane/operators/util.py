@@ -1,0 +1,22 @@
+"""Small planning helpers shared by the operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A side is broadcast only when a count proves it holds at most this many rows.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(frame: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint ``frame`` for broadcast when it is proven small, else leave the
+    choice to the planner (a shuffle join, or adaptive execution's runtime
+    broadcast when the measured size allows).
+
+    The proof is a bounded count: at most ``max_rows + 1`` rows are counted,
+    so a large side costs no more than a short scan.
+    """
+    if frame.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(frame)
+    return frame
