@@ -34,7 +34,8 @@ def run_bulk_load(spark: SparkSession, folder: str, store: str, source: str | li
     Safe to rerun after a stop: unpublished output is ignored and quads
     already stored are neither indexed nor counted again."""
     qs = source_quads(spark, folder, source, strict)
-    bulk.write_load(spark, qs, store, initial_counters=read_input(spark, folder, "stored_counters"))
+    bulk.write_load(spark, qs, store, initial_counters=read_input(spark, folder, "stored_counters"),
+                    report=False)
     return bulk.stored_tables(spark, store)["counters"]
 
 
