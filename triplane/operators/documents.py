@@ -199,7 +199,7 @@ def _all_values(props: dict) -> list:
     return [v for key in sorted(props) for v in (props[key] or []) if v is not None]
 
 
-def _apply_requests(key, events: pd.DataFrame) -> pd.DataFrame:
+def _apply_requests(key: tuple, events: pd.DataFrame) -> pd.DataFrame:
     """Replay one document's stored state and requests in order."""
     doc_id = key[0]
     doc = None
