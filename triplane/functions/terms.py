@@ -102,16 +102,20 @@ def bnode_scope(path: Column) -> Column:
     return F.concat(F.lit("_:"), F.substring(F.md5(path), 1, 12), F.lit("_"))
 
 
-def parse_statement(value: Column, path: Column, keep_graph: Column, scope_bnodes: bool = True) -> Column:
-    """Parse one statement line into an array holding one struct of quad
-    columns plus ``ok``; an unparseable line gives ``ok = false``.  Where
+def statement_parts(value: Column) -> Column:
+    """The capture groups of a statement line as an array: eleven items
+    when the line parses, one item (the line itself) when it does not."""
+    return F.split(F.regexp_replace(value, F.lit(STATEMENT_REGEX), F.lit(_REPLACEMENT)), "\n")
+
+
+def parse_statement(parts: Column, path: Column, keep_graph: Column, scope_bnodes: bool = True) -> Column:
+    """Build a quad row from :func:`statement_parts`: a struct of quad
+    columns plus ``ok`` (false for an unparseable line).  Where
     ``keep_graph`` is false (N-Triples files) a graph term is dropped.
 
-    Blank and comment lines must be removed beforehand.  The result is meant
-    for ``inline`` so the regular expression runs once per line and later
-    filters cannot be pushed beneath it.
+    ``parts`` should be a column computed by an earlier projection, so the
+    regular expression runs once per line.
     """
-    parts = F.split(F.regexp_replace(value, F.lit(STATEMENT_REGEX), F.lit(_REPLACEMENT)), "\n")
     ok = F.size(parts) == _STATEMENT_GROUPS + 1
 
     def g(i: int) -> Column:
@@ -141,7 +145,7 @@ def parse_statement(value: Column, path: Column, keep_graph: Column, scope_bnode
         F.when(is_literal, lang).alias("o_lang"),
         F.when(keep_graph, resource(9, 10)).alias("g"),
     )
-    return F.array(row)
+    return row
 
 
 # --- canonical forms and keys ------------------------------------------------

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from triplane.functions.terms import BLANK_OR_COMMENT, parse_statement
+from triplane.functions.terms import BLANK_OR_COMMENT, parse_statement, statement_parts
 from triplane.sources.routing import route_format
 
 QUAD_COLUMNS = ["s", "p", "o", "o_kind", "o_datatype", "o_lang", "g"]
@@ -63,9 +63,14 @@ def parse_lines(lines: DataFrame, formats: tuple[str, ...] = ("ntriples", "nquad
                 scope_bnodes: bool = True) -> DataFrame:
     """Every statement line of the given formats, parsed: ``path, line_no, ok``
     and the quad columns (null when ``ok`` is false)."""
-    stmts = statement_lines(lines, formats)
-    parsed = parse_statement(F.col("value"), F.col("path"), F.col("_fmt") == "nquads", scope_bnodes)
-    return stmts.select("path", "line_no", F.inline(parsed))
+    stmts = statement_lines(lines, formats).select(
+        "path", "line_no", "_fmt", statement_parts(F.col("value")).alias("_parts"))
+    row = parse_statement(F.col("_parts"), F.col("path"), F.col("_fmt") == "nquads", scope_bnodes)
+    # The row is built in a generated-code projection; ``inline`` then
+    # flattens it, and filters on its fields cannot be pushed beneath it
+    # (which would re-run the regular expression).
+    rows = stmts.select("path", "line_no", row.alias("_row"))
+    return rows.select("path", "line_no", F.inline(F.array("_row")))
 
 
 def bad_files(parsed: DataFrame) -> DataFrame:
