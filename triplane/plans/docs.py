@@ -198,3 +198,26 @@ def filter_context(spark: SparkSession, folder: str) -> DataFrame:
     core = doc_ops.filter_context(stored, CORE_GRAPH).select(F.lit(1).alias("param_no"), "doc_id")
     named = doc_ops.filter_context(stored, None).select(F.lit(2).alias("param_no"), "doc_id")
     return core.unionByName(named)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+# Property keys in use, their field names and document counts.
+DOCS_PROPERTY_FIELDS_SQL = """
+SELECT property, 'p_' || replace(property, '.', '^') AS field, count(*) AS n_docs
+FROM (SELECT unnest(map_keys(props)) AS property FROM stored_docs)
+GROUP BY property
+"""
+
+# Documents of the core graph (1) and of any named graph (2).
+FILTER_CONTEXT_SQL = """
+SELECT 1 AS param_no, doc_id FROM stored_docs WHERE context = 'http://kg.example.net/graph/core'
+UNION ALL
+SELECT 2 AS param_no, doc_id FROM stored_docs WHERE context IS NOT NULL
+"""
+
+# Stored documents deleted by the union of every clear request's graphs.
+DOCS_CLEAR_CONTEXTS_SQL = """
+SELECT doc_id, context FROM stored_docs d
+WHERE EXISTS (SELECT 1 FROM (SELECT unnest(contexts) AS c FROM doc_ops WHERE op = 'clear_contexts') x
+              WHERE x.c IS NOT DISTINCT FROM d.context)
+"""

@@ -73,3 +73,24 @@ def export_bulk_actions(spark: SparkSession, folder: str) -> DataFrame:
     written = spark.read.parquet(staged)
     sinks.write_ndjson(written, out)
     return written
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+# Field names of every predicate in use, and the decoded text field.
+FN_FIELD_NAMES_SQL = """
+SELECT property,
+       'p_' || replace(property, '.', '^') AS text_field,
+       '_geopoint_' || replace(property, '.', '^') AS point_field,
+       '_geoshape_' || replace(property, '.', '^') AS shape_field,
+       replace(replace(property, '.', '^'), '^', '.') AS decoded
+FROM (SELECT DISTINCT property
+      FROM (SELECT unnest(map_keys(props)) AS property FROM stored_docs
+            UNION ALL SELECT property FROM geo_queries)
+      WHERE property IS NOT NULL)
+"""
+
+# Document id of every (uri, context) pair of the request log.
+FN_DOCUMENT_ID_SQL = """
+SELECT DISTINCT uri, context, CASE WHEN context IS NULL THEN uri ELSE uri || ' ' || context END AS doc_id
+FROM doc_ops WHERE uri IS NOT NULL
+"""

@@ -209,3 +209,22 @@ def validate_sources(spark: SparkSession, folder: str) -> DataFrame:
     written.filter(F.col("status") == "bad").select("path", "first_bad_line").write.parquet(
         scratch_path(spark, "quarantine"))
     return written
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names): the
+# format, branch and compression of every landing entry.
+SOURCE_ROUTING_SQL = r"""
+SELECT path,
+       CASE WHEN is_dir THEN 'directory'
+            ELSE CASE lower(regexp_extract(regexp_replace(regexp_extract(path, '[^/]*$', 0), '(?i)\.gz$', ''),
+                                           '\.([^.]*)$', 1))
+                 WHEN 'nt' THEN 'ntriples' WHEN 'nq' THEN 'nquads'
+                 WHEN 'ttl' THEN 'turtle' WHEN 'n3' THEN 'n3' ELSE 'unknown' END END AS format,
+       CASE WHEN is_dir THEN 'skip'
+            ELSE CASE lower(regexp_extract(regexp_replace(regexp_extract(path, '[^/]*$', 0), '(?i)\.gz$', ''),
+                                           '\.([^.]*)$', 1))
+                 WHEN 'nt' THEN 'line' WHEN 'nq' THEN 'line'
+                 WHEN 'ttl' THEN 'file' WHEN 'n3' THEN 'file' ELSE 'skip' END END AS branch,
+       lower(path) LIKE '%.gz' AS compressed
+FROM source_listing
+"""
