@@ -71,12 +71,7 @@ def replace_documents(stored: DataFrame, new_docs: DataFrame) -> DataFrame:
     old = stored.select(*[F.col(c).alias(f"old_{c}") for c in DOC_COLUMNS])
     joined = new_docs.join(old, new_docs["doc_id"] == old["old_doc_id"], "full_outer")
     is_new = F.col("doc_id").isNotNull()
-    changed = (
-        (sorted_props(F.col("props")) != sorted_props(F.col("old_props")))
-        | (F.col("text") != F.col("old_text"))
-        | ~F.col("uri").eqNullSafe(F.col("old_uri"))
-        | ~F.col("context").eqNullSafe(F.col("old_context"))
-    )
+    changed = (sorted_props(F.col("props")) != sorted_props(F.col("old_props"))) | (F.col("text") != F.col("old_text"))
     version = (F.when(F.col("old_doc_id").isNull(), F.lit(1).cast("bigint"))
                .when(changed, F.col("old_version") + 1)
                .otherwise(F.col("old_version")))
@@ -217,8 +212,14 @@ def _apply_requests(key: tuple, events: pd.DataFrame) -> pd.DataFrame:
         outcome, version = "conflict", None
         if op == "merge":
             if doc is None:
-                doc = {"uri": r["uri"], "context": r["context"], "text": [], "props": {}, "version": 1}
-                _append_values(doc, props or {})
+                given = {}
+                for k in sorted(props or {}):
+                    values = given.setdefault(k, [])
+                    for v in (props[k] or []):
+                        if v is not None and v not in values:
+                            values.append(v)
+                doc = {"uri": r["uri"], "context": r["context"], "props": given,
+                       "text": _all_values(given), "version": 1}
                 outcome, version = "created", 1
             elif _append_values(doc, props or {}):
                 doc["version"] += 1
