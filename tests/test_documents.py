@@ -24,7 +24,7 @@ def ops(spark, *rows):
 
 def replay(spark, stored, kinds, *rows):
     out = docs.apply_requests(stored, ops(spark, *rows), kinds).cache()
-    final = {r["doc_id"]: r for r in docs.final_documents(out).collect()}
+    final = {r["doc_id"]: r for r in docs.final_documents(out, stored).collect()}
     outcomes = {r["op_id"]: r for r in docs.outcomes(out).collect()}
     return final, outcomes
 

@@ -265,65 +265,88 @@ def _apply_requests(key: tuple, events: pd.DataFrame) -> pd.DataFrame:
                                       "version", "op_id", "op", "outcome"])
 
 
-def request_events(stored: DataFrame, ops: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-    """Stored documents and requests as one event table keyed by document.
-
-    Each request counts once (copies share an op_id).  A request to clear
-    graphs becomes one event per document that has, or may get, a context
-    in its list; that list is small, so it is broadcast after a count.
-    """
-    ops = ops.filter(F.col("op").isin(*kinds)).dropDuplicates(["op_id"])
+def _request_rows(ops: DataFrame) -> DataFrame:
     no_contexts = F.lit(None).cast("string").alias("contexts_json")
-    state = stored.select(
-        "doc_id", F.lit(0).alias("ev"), F.lit(None).cast("bigint").alias("op_id"),
-        F.lit(None).cast("bigint").alias("issued_at"), F.lit(None).cast("string").alias("op"),
-        "uri", "context", F.to_json("text").alias("text_json"), F.to_json("props").alias("props_json"),
-        "version", no_contexts)
-    doc_ops = ops.filter(F.col("op") != "clear_contexts")
-    requests = doc_ops.select(
+    return ops.filter(F.col("op") != "clear_contexts").select(
         F.coalesce(F.col("doc_id"), document_id(F.col("uri"), F.col("context"))).alias("doc_id"),
         F.lit(1).alias("ev"), "op_id", F.unix_micros("issued_at").alias("issued_at"), "op",
         "uri", "context", F.lit(None).cast("string").alias("text_json"),
         F.to_json("props").alias("props_json"), "version", no_contexts,
     ).filter(F.col("doc_id").isNotNull())
-    events = state.unionByName(requests)
-    if "clear_contexts" in kinds:
-        clears = ops.filter(F.col("op") == "clear_contexts").select(
-            "op_id", F.unix_micros("issued_at").alias("issued_at"), "contexts")
-        items = bounded_broadcast(clears.select(
-            "op_id", "issued_at", F.to_json("contexts").alias("contexts_json"),
-            F.explode("contexts").alias("_ctx")))
-        candidates = state.select("doc_id", "context").unionByName(
-            requests.select("doc_id", "context")).distinct()
-        hits = candidates.join(items, candidates["context"].eqNullSafe(items["_ctx"])).select(
-            "doc_id", F.lit(1).alias("ev"), "op_id", "issued_at", F.lit("clear_contexts").alias("op"),
-            F.lit(None).cast("string").alias("uri"), F.lit(None).cast("string").alias("context"),
-            F.lit(None).cast("string").alias("text_json"), F.lit(None).cast("string").alias("props_json"),
-            F.lit(None).cast("bigint").alias("version"), "contexts_json").dropDuplicates(["doc_id", "op_id"])
-        events = events.unionByName(hits)
-    return events
+
+
+def _clear_rows(stored: DataFrame, ops: DataFrame, requests: DataFrame) -> DataFrame:
+    """One event per (document, clear request) whose graph list holds a
+    context the document has or may get.  The lists are small, so they are
+    broadcast after a count and the documents never shuffle for this join."""
+    clears = ops.filter(F.col("op") == "clear_contexts").select(
+        "op_id", F.unix_micros("issued_at").alias("issued_at"), "contexts")
+    items = bounded_broadcast(clears.select(
+        "op_id", "issued_at", F.to_json("contexts").alias("contexts_json"),
+        F.explode("contexts").alias("_ctx")))
+    candidates = stored.select("doc_id", "context").unionByName(requests.select("doc_id", "context")).distinct()
+    return candidates.join(items, candidates["context"].eqNullSafe(items["_ctx"])).select(
+        "doc_id", F.lit(1).alias("ev"), "op_id", "issued_at", F.lit("clear_contexts").alias("op"),
+        F.lit(None).cast("string").alias("uri"), F.lit(None).cast("string").alias("context"),
+        F.lit(None).cast("string").alias("text_json"), F.lit(None).cast("string").alias("props_json"),
+        F.lit(None).cast("bigint").alias("version"), "contexts_json").dropDuplicates(["doc_id", "op_id"])
 
 
 def apply_requests(stored: DataFrame, ops: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     """Replay requests of the given kinds against the stored documents, per
     document in (issued_at, op_id) order.
 
-    Requests on different documents never interact, so each document's
-    events form one group, replayed by a small state machine.  Returns rows
-    of two types: ``doc`` (the final documents) and ``outcome`` (one per
-    request and document).
+    Requests on different documents never interact, so each document with
+    requests forms one group, replayed by a small state machine together
+    with its stored state and the clear requests that reach it.  A document
+    reached only by clear requests needs no replay: the first of them
+    deletes it, which a grouped minimum finds without leaving the JVM.
+    Documents nothing reaches are left out.
+
+    Returns rows of two types for touched documents: ``doc`` (their final
+    state; a deleted document has none) and ``outcome`` (one per request
+    and document).  Use :func:`final_documents` for the whole table.
     """
     ensure_workers_import(stored.sparkSession)
-    events = request_events(stored, ops, kinds)
-    return events.groupBy("doc_id").applyInPandas(_apply_requests, _EVENT_OUT)
-
-
-def final_documents(replayed: DataFrame) -> DataFrame:
-    return replayed.filter(F.col("row_type") == "doc").select(
+    ops = ops.filter(F.col("op").isin(*kinds)).dropDuplicates(["op_id"])
+    requests = _request_rows(ops)
+    with_requests = requests.select("doc_id").distinct()
+    events = requests
+    clear_only = None
+    if "clear_contexts" in kinds:
+        clear_events = _clear_rows(stored, ops, requests)
+        events = events.unionByName(clear_events.join(with_requests, "doc_id", "left_semi"))
+        clear_only = (clear_events.join(with_requests, "doc_id", "left_anti")
+                      .join(stored.select("doc_id"), "doc_id", "left_semi"))
+    state = stored.join(with_requests, "doc_id", "left_semi").select(
+        "doc_id", F.lit(0).alias("ev"), F.lit(None).cast("bigint").alias("op_id"),
+        F.lit(None).cast("bigint").alias("issued_at"), F.lit(None).cast("string").alias("op"),
+        "uri", "context", F.to_json("text").alias("text_json"), F.to_json("props").alias("props_json"),
+        "version", F.lit(None).cast("string").alias("contexts_json"))
+    replayed = state.unionByName(events).groupBy("doc_id").applyInPandas(_apply_requests, _EVENT_OUT)
+    if clear_only is not None:
+        first = clear_only.groupBy("doc_id").agg(
+            F.min_by("op_id", F.struct("issued_at", "op_id")).alias("op_id"))
+        replayed = replayed.unionByName(first.select(
+            F.lit("outcome").alias("row_type"), "doc_id", F.lit(None).cast("string").alias("uri"),
+            F.lit(None).cast("string").alias("context"), F.lit(None).cast("string").alias("text_json"),
+            F.lit(None).cast("string").alias("props_json"), F.lit(None).cast("bigint").alias("version"),
+            "op_id", F.lit("clear_contexts").alias("op"), F.lit("deleted").alias("outcome")))
+    return replayed
+
+
+def final_documents(replayed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The document table after a replay: replayed documents, plus the
+    stored documents the requests did not touch."""
+    docs = replayed.filter(F.col("row_type") == "doc").select(
         "doc_id", "uri", "context",
         F.from_json("text_json", "array<string>").alias("text"),
         F.from_json("props_json", _PROPS_TYPE).alias("props"),
         "version")
+    if stored is None:
+        return docs
+    touched = replayed.select("doc_id").distinct()
+    return stored.select(*DOC_COLUMNS).join(touched, "doc_id", "left_anti").unionByName(docs)
 
 
 def outcomes(replayed: DataFrame) -> DataFrame:

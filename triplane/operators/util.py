@@ -20,3 +20,14 @@ def bounded_broadcast(frame: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     if frame.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(frame)
     return frame
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Use every core on a small input: when ``frame`` has fewer partitions
+    than the default parallelism (a single small file, say), distribute its
+    rows round-robin.  A large input already has more splits than cores and
+    is left as it is, so this never adds a shuffle at scale."""
+    target = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < target:
+        return frame.repartition(target)
+    return frame

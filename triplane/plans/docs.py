@@ -127,12 +127,13 @@ def docs_clear(spark: SparkSession, folder: str) -> DataFrame:
 def _replay(spark: SparkSession, folder: str, kinds: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
     """Replay requests, stage the result once, publish the documents and
     return (documents, outcomes)."""
-    replayed = doc_ops.apply_requests(_stored(spark, folder), _ops(spark, folder), kinds)
+    stored = _stored(spark, folder)
+    replayed = doc_ops.apply_requests(stored, _ops(spark, folder), kinds)
     stage = scratch_path(spark, "replayed")
     replayed.write.parquet(stage)
     staged = spark.read.parquet(stage)
     store = scratch_path(spark, "docstore")
-    docs = publish_documents(spark, store, doc_ops.final_documents(staged))
+    docs = publish_documents(spark, store, doc_ops.final_documents(staged, stored))
     outcome_path = scratch_path(spark, "outcomes")
     doc_ops.outcomes(staged).write.parquet(outcome_path)
     return docs, spark.read.parquet(outcome_path)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from triplane.functions.terms import BLANK_OR_COMMENT, parse_statement, statement_parts
+from triplane.operators.util import spread
 from triplane.sources.routing import route_format
 
 QUAD_COLUMNS = ["s", "p", "o", "o_kind", "o_datatype", "o_lang", "g"]
@@ -53,7 +54,7 @@ def read_text_lines(spark, paths: list[str] | str) -> DataFrame:
 def statement_lines(lines: DataFrame, formats: tuple[str, ...]) -> DataFrame:
     """Lines of files routed to one of ``formats``, without blank and comment lines."""
     fmt = route_format(F.col("path"))
-    return (lines
+    return (spread(lines)
             .filter(fmt.isin(*formats))
             .filter(~F.col("value").rlike(BLANK_OR_COMMENT))
             .withColumn("_fmt", fmt))
