@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from triplane.operators import documents as doc_ops
 from triplane.operators import quads as quad_ops
+from triplane.operators.util import bounded_broadcast
 from triplane.plans import snapshots
 from triplane.plans.loads import DUMPS_SOURCE, source_quads
 from triplane.session import scratch_path
@@ -24,23 +25,51 @@ CORE_GRAPH = "http://kg.example.net/graph/core"
 
 # --- the document store ------------------------------------------------------
 
-def current_documents(spark: SparkSession, store: str) -> DataFrame | None:
-    """The latest published snapshot of a document store, or None."""
-    loads = snapshots.published_loads(spark, store)
-    if not loads:
+def current_documents(spark: SparkSession, store: str, ids: DataFrame | None = None) -> DataFrame | None:
+    """The published document table of a store, or None when there is none.
+
+    The table is the latest base snapshot plus the deltas published after
+    it; a document's row comes from the latest load holding it.  With
+    ``ids`` (a ``doc_id`` column) only those documents are read: the id set
+    is broadcast once a count proves it small, so the stored table is
+    filtered where it lies and never shuffled.
+    """
+    published = snapshots.published_loads(spark, store)
+    if not published:
         return None
-    return spark.read.schema(doc_ops.DOC_SCHEMA).parquet(f"{store}/docs/load={loads[-1]}")
+    bases = [n for n in snapshots.base_loads(spark, store) if n in published]
+    start = bases[-1] if bases else published[0]
+    loads = [n for n in published if n >= start]
+    frames = [spark.read.schema(doc_ops.DOC_SCHEMA).parquet(f"{store}/docs/load={n}")
+              .withColumn("_load", F.lit(n)) for n in loads]
+    table = frames[0]
+    for frame in frames[1:]:
+        table = table.unionByName(frame)
+    if ids is not None:
+        table = table.join(bounded_broadcast(ids.select("doc_id").distinct()), "doc_id", "left_semi")
+    if len(loads) == 1:
+        return table.drop("_load")
+    latest = table.groupBy("doc_id").agg(
+        F.max_by(F.struct(*[c for c in doc_ops.DOC_COLUMNS if c != "doc_id"]), "_load").alias("_d"))
+    return latest.select("doc_id", *[F.col(f"_d.{c}").alias(c) for c in doc_ops.DOC_COLUMNS if c != "doc_id"])
 
 
 def publish_documents(spark: SparkSession, store: str, docs: DataFrame) -> DataFrame:
-    """Write a whole snapshot and publish it; return the published table."""
+    """Write a whole table as a new base snapshot and publish it; return it."""
     load = snapshots.next_load(spark, store)
     path = f"{store}/docs/load={load}"
     docs.select(*doc_ops.DOC_COLUMNS).write.parquet(path)
-    snapshots.publish(spark, store, load)
+    snapshots.publish_base(spark, store, load)
     return spark.read.schema(doc_ops.DOC_SCHEMA).parquet(path)
 
 
+def publish_delta(spark: SparkSession, store: str, changed: DataFrame) -> None:
+    """Publish the documents a load created or changed, on top of the table."""
+    load = snapshots.next_load(spark, store)
+    changed.select(*doc_ops.DOC_COLUMNS).write.parquet(f"{store}/docs/load={load}")
+    snapshots.publish(spark, store, load)
+
+
 def create_table(spark: SparkSession, store: str) -> DataFrame:
     """Create an empty document table if the store has none; return the table."""
     existing = current_documents(spark, store)
@@ -72,14 +101,38 @@ def documents_by_subject(spark: SparkSession, folder: str, properties: list[str]
     return doc_ops.documents_by_subject(literals)
 
 
+def stage(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result once to the workspace and read it back."""
+    path = scratch_path(spark, name)
+    frame.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def replace_into(spark: SparkSession, store: str, new_docs: DataFrame) -> None:
+    """Put whole documents by id and publish the replaced and new ones as a delta."""
+    create_table(spark, store)
+    new_docs = stage(spark, new_docs, "new_documents")
+    current = current_documents(spark, store, new_docs.select("doc_id"))
+    publish_delta(spark, store, doc_ops.replace_documents(current, new_docs))
+
+
+def merge_into(spark: SparkSession, store: str, literals: DataFrame) -> None:
+    """Merge literal quads into their (subject, graph) documents and publish
+    the documents that gained values as a delta."""
+    create_table(spark, store)
+    batches = stage(spark, doc_ops.statement_batches(quad_ops.statement_documents(literals)), "merge_batches")
+    current = current_documents(spark, store, batches.select("doc_id"))
+    merged = doc_ops.merge_batches(current, batches)
+    publish_delta(spark, store, merged)
+
+
 def initial_load(spark: SparkSession, folder: str, store: str, source: str | list[str],
                  properties: list[str] | None, strict: bool) -> DataFrame:
     """One document per subject from all graphs, replacing stored documents by id."""
     literals = quad_ops.filter_properties(
         quad_ops.filter_literals(source_quads(spark, folder, source, strict)), properties)
-    current = create_table(spark, store)
-    merged = doc_ops.replace_documents(current, doc_ops.documents_by_subject(literals))
-    return publish_documents(spark, store, merged)
+    replace_into(spark, store, doc_ops.documents_by_subject(literals))
+    return current_documents(spark, store)
 
 
 def incremental_load(spark: SparkSession, folder: str, store: str, source: str | list[str],
@@ -87,9 +140,8 @@ def incremental_load(spark: SparkSession, folder: str, store: str, source: str |
     """Merge each literal statement into its (subject, graph) document."""
     literals = quad_ops.filter_properties(
         quad_ops.filter_literals(source_quads(spark, folder, source, strict)), properties)
-    current = create_table(spark, store)
-    batches = doc_ops.statement_batches(quad_ops.statement_documents(literals))
-    return publish_documents(spark, store, doc_ops.merge_batches(current, batches))
+    merge_into(spark, store, literals)
+    return current_documents(spark, store)
 
 
 def fulltext_initial_load(spark: SparkSession, folder: str, source: str = DUMPS_SOURCE,

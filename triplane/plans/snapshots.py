@@ -13,6 +13,7 @@ import re
 from pyspark.sql import SparkSession
 
 PUBLISHED = "_published"
+BASES = "_bases"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -64,3 +65,14 @@ def load_paths(spark: SparkSession, store: str, table: str) -> list[str]:
     """Folders of a table written by published loads."""
     return [f"{store}/{table}/load={n}" for n in published_loads(spark, store)
             if exists(spark, f"{store}/{table}/load={n}")]
+
+
+def publish_base(spark: SparkSession, store: str, load: int) -> None:
+    """Mark a load as a whole table: readers need no earlier load."""
+    touch(spark, f"{store}/{BASES}/load={load}")
+    publish(spark, store, load)
+
+
+def base_loads(spark: SparkSession, store: str) -> list[int]:
+    names = list_names(spark, f"{store}/{BASES}")
+    return sorted(int(m.group(1)) for n in names if (m := re.fullmatch(r"load=(\d+)", n)))
