@@ -87,3 +87,14 @@ def test_missing_plain_source_fails(spark, small_tables):
     with pytest.raises(MissingSourceError):
         loads.source_quads(spark, small_tables, "/landing/kg/nothing/here.nt", strict=True)
     assert loads.source_quads(spark, small_tables, "/landing/kg/nothing-here/*", strict=True).count() == 0
+
+
+def test_pattern_lookup_pushes_keys_to_the_scan(spark, line_set):
+    tables = bulk.write_indexes_and_terms(spark, line_set, bulk.new_store(spark))
+    rdf_type = "<http://www.w3.org/1999/02/22-rdf-syntax-ns#type>"
+    hits = landing.indexes.match_pattern(tables["indexes"], None, rdf_type, None, None)
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert "index_posc" in plan and "EqualTo(p_id" in plan
+    decoded = landing.encoding.decode_quads(hits, tables["terms"])
+    brute = line_set.filter(F.col("p") == rdf_type[1:-1]).count()
+    assert decoded.count() == brute
