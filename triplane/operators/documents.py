@@ -10,9 +10,8 @@ binary order, which for UTF-8 is code-point order.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -170,6 +169,11 @@ def property_fields(docs: DataFrame) -> DataFrame:
 OUTCOME_SCHEMA = "op_id bigint, op string, doc_id string, outcome string, version bigint"
 _EVENT_OUT = ("row_type string, doc_id string, uri string, context string, text_json string, "
               "props_json string, version bigint, op_id bigint, op string, outcome string")
+_EVENT_ARROW = pa.schema([
+    ("row_type", pa.string()), ("doc_id", pa.string()), ("uri", pa.string()), ("context", pa.string()),
+    ("text_json", pa.string()), ("props_json", pa.string()), ("version", pa.int64()),
+    ("op_id", pa.int64()), ("op", pa.string()), ("outcome", pa.string()),
+])
 
 
 def _append_values(doc: dict, props: dict) -> bool:
@@ -194,21 +198,21 @@ def _all_values(props: dict) -> list:
     return [v for key in sorted(props) for v in (props[key] or []) if v is not None]
 
 
-def _apply_requests(key: tuple, events: pd.DataFrame) -> pd.DataFrame:
+def _apply_requests(table: pa.Table) -> pa.Table:
     """Replay one document's stored state and requests in order."""
-    doc_id = key[0]
+    rows = table.to_pylist()
+    doc_id = rows[0]["doc_id"]
     doc = None
-    state_rows = events[events["ev"] == 0]
-    if len(state_rows):
-        r = state_rows.iloc[0]
-        doc = {"uri": r["uri"], "context": r["context"], "text": json.loads(r["text_json"]) or [],
-               "props": json.loads(r["props_json"]) or {}, "version": int(r["version"])}
-    ops = events[events["ev"] == 1].sort_values(["issued_at", "op_id"])
+    for r in rows:
+        if r["ev"] == 0:
+            doc = {"uri": r["uri"], "context": r["context"], "text": json.loads(r["text_json"]) or [],
+                   "props": json.loads(r["props_json"]) or {}, "version": int(r["version"])}
+    ops = sorted((r for r in rows if r["ev"] == 1), key=lambda r: (r["issued_at"], r["op_id"]))
     out = []
-    for _, r in ops.iterrows():
+    for r in ops:
         op, op_id = r["op"], int(r["op_id"])
-        props = json.loads(r["props_json"]) if isinstance(r["props_json"], str) else None
-        want = None if pd.isna(r["version"]) else int(r["version"])
+        props = json.loads(r["props_json"]) if r["props_json"] is not None else None
+        want = r["version"]
         outcome, version = "conflict", None
         if op == "merge":
             if doc is None:
@@ -251,7 +255,7 @@ def _apply_requests(key: tuple, events: pd.DataFrame) -> pd.DataFrame:
                 doc = None
                 outcome = "deleted"
         elif op == "clear_contexts":
-            items = json.loads(r["contexts_json"]) if isinstance(r["contexts_json"], str) else []
+            items = json.loads(r["contexts_json"]) if r["contexts_json"] is not None else []
             if doc is not None and doc["context"] in items:
                 doc = None
                 outcome = "deleted"
@@ -261,8 +265,8 @@ def _apply_requests(key: tuple, events: pd.DataFrame) -> pd.DataFrame:
     if doc is not None:
         out.append(("doc", doc_id, doc["uri"], doc["context"], json.dumps(doc["text"]),
                     json.dumps(doc["props"]), int(doc["version"]), None, None, None))
-    return pd.DataFrame(out, columns=["row_type", "doc_id", "uri", "context", "text_json", "props_json",
-                                      "version", "op_id", "op", "outcome"])
+    names = ["row_type", "doc_id", "uri", "context", "text_json", "props_json", "version", "op_id", "op", "outcome"]
+    return pa.Table.from_pylist([dict(zip(names, row)) for row in out], schema=_EVENT_ARROW)
 
 
 def _request_rows(ops: DataFrame) -> DataFrame:
@@ -323,7 +327,7 @@ def apply_requests(stored: DataFrame, ops: DataFrame, kinds: tuple[str, ...]) ->
         F.lit(None).cast("bigint").alias("issued_at"), F.lit(None).cast("string").alias("op"),
         "uri", "context", F.to_json("text").alias("text_json"), F.to_json("props").alias("props_json"),
         "version", F.lit(None).cast("string").alias("contexts_json"))
-    replayed = state.unionByName(events).groupBy("doc_id").applyInPandas(_apply_requests, _EVENT_OUT)
+    replayed = state.unionByName(events).groupBy("doc_id").applyInArrow(_apply_requests, _EVENT_OUT)
     if clear_only is not None:
         first = clear_only.groupBy("doc_id").agg(
             F.min_by("op_id", F.struct("issued_at", "op_id")).alias("op_id"))
