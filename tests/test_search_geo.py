@@ -122,3 +122,8 @@ def test_points_parse(spark):
                                 "w string")
     got = [r["p"] for r in wkt.select(G.point_struct(F.col("w")).alias("p")).collect()]
     assert (got[0]["lon"], got[0]["lat"]) == (1.5, -2.0) and got[1:] == [None, None, None]
+
+
+def test_simple_lower_casing(spark):
+    frame = spark.createDataFrame([("ΟΔΟΣ İstanbul",)], "v string")
+    assert frame.select(search.tokens(F.col("v")).alias("t")).collect()[0]["t"] == ["οδοσ", "istanbul"]

@@ -26,9 +26,17 @@ HIGHLIGHT_OPEN = "<B>"
 HIGHLIGHT_CLOSE = "</B>"
 
 
+def simple_lower(value: Column) -> Column:
+    """Unicode simple lower-casing.  Spark's ``lower`` applies the full
+    mapping, which differs from the simple one only for capital sigma (the
+    final-sigma rule) and capital I with dot above; those two are mapped to
+    their simple lower-case forms first."""
+    return F.lower(F.translate(value, "\u03a3\u0130", "\u03c3i"))
+
+
 def tokens(value: Column) -> Column:
     """Tokens of a value, in order."""
-    return F.regexp_extract_all(F.lower(value), F.lit(TOKEN_PATTERN), 0)
+    return F.regexp_extract_all(simple_lower(value), F.lit(TOKEN_PATTERN), 0)
 
 
 def field_values(docs: DataFrame) -> DataFrame:
@@ -184,7 +192,7 @@ def clause_search(index: SearchIndex, queries: DataFrame) -> DataFrame:
     phrase_match = phrase_docs.join(token_score, ["query_id", "clause_no", "doc_id"])
 
     prefixes = clauses.filter(F.col("kind") == "prefix").select(
-        "query_id", "clause_no", "field", F.lower(F.col("text")).alias("prefix"))
+        "query_id", "clause_no", "field", simple_lower(F.col("text")).alias("prefix"))
     prefix_match = (postings.select("field", "token", "doc_id").join(F.broadcast(prefixes), "field")
                     .filter(F.col("token").startswith(F.col("prefix")))
                     .select("query_id", "clause_no", "doc_id").distinct()
