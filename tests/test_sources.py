@@ -99,8 +99,6 @@ def test_turtle_matches_ntriples_twin(spark):
 
 
 def test_write_batched_sizes(spark):
-    seen = []
-
     def writer(table):
         return table.num_rows > 0
 
@@ -118,3 +116,16 @@ def test_unparseable_line_number(spark):
     frame = lines_frame(spark, "<http://e.org/s> <http://e.org/p> .", "/d/bad.nq")
     bad = line_reader.bad_files(line_reader.parse_lines(frame)).collect()
     assert bad[0]["path"] == "/d/bad.nq" and bad[0]["line_no"] == 1
+
+
+def test_read_text_lines_numbers_lines(spark, tmp_path):
+    first = tmp_path / "a.nt"
+    second = tmp_path / "b.nq"
+    first.write_text("# head\n<http://e.org/s> <http://e.org/p> <http://e.org/o> .\n\n"
+                     "<http://e.org/s> <http://e.org/p> \"x\" .\n")
+    second.write_text("<http://e.org/s> <http://e.org/p> <http://e.org/o> <http://e.org/g> .\n")
+    lines = line_reader.read_text_lines(spark, [str(first), str(second)])
+    got = sorted((r["path"].rsplit("/", 1)[1], r["line_no"], r["value"][:3]) for r in lines.collect())
+    assert got == [("a.nt", 1, "# h"), ("a.nt", 2, "<ht"), ("a.nt", 3, ""), ("a.nt", 4, "<ht"),
+                   ("b.nq", 1, "<ht")]
+    assert quads.line_set(lines).count() == 3

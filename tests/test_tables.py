@@ -98,3 +98,20 @@ def test_pattern_lookup_pushes_keys_to_the_scan(spark, line_set):
     decoded = landing.encoding.decode_quads(hits, tables["terms"])
     brute = line_set.filter(F.col("p") == rdf_type[1:-1]).count()
     assert decoded.count() == brute
+
+
+def test_compaction_keeps_every_table(spark, small_tables):
+    store = bulk.new_store(spark)
+    lines = read_input(spark, small_tables, "nt_lines")
+    paths = sorted(r["path"] for r in lines.select("path").distinct().collect())
+    for half in (paths[: len(paths) // 2], paths[len(paths) // 2:]):
+        part = quads.line_set(lines.filter(F.col("path").isin(half)))
+        bulk.write_load(spark, part, store, report=False)
+    before = bulk.stored_tables(spark, store)
+    counts = {name: frame.count() for name, frame in before["indexes"].items()}
+    sums = sorted(map(repr, before["counters"].collect()))
+    bulk.compact(spark, store)
+    after = bulk.stored_tables(spark, store)
+    assert {name: frame.count() for name, frame in after["indexes"].items()} == counts
+    assert sorted(map(repr, after["counters"].collect())) == sums
+    assert after["terms"].count() == before["terms"].count()
