@@ -40,11 +40,19 @@ def tokens(value: Column) -> Column:
 
 
 def field_values(docs: DataFrame) -> DataFrame:
-    """Every field value: (doc_id, field, value_no, value); '' is the catch-all text."""
-    text = docs.select("doc_id", F.lit(CATCH_ALL).alias("field"), F.posexplode("text").alias("value_no", "value"))
-    props = (docs.select("doc_id", F.explode("props").alias("field", "values"))
-             .select("doc_id", "field", F.posexplode("values").alias("value_no", "value")))
-    return text.unionByName(props)
+    """Every field value: (doc_id, field, value_no, value); '' is the catch-all text.
+
+    One generator walks the text list and every props entry of a document,
+    so the documents are read (and, for postings, partitioned) once.
+    """
+    props = F.coalesce(F.col("props"), F.create_map().cast("map<string,array<string>>"))
+    lists = F.concat(
+        F.array(F.struct(F.lit(CATCH_ALL).alias("field"), F.col("text").alias("values"))),
+        F.transform(F.map_entries(props), lambda e: F.struct(e["key"].alias("field"), e["value"].alias("values"))),
+    )
+    fields = docs.select("doc_id", F.explode(lists).alias("_f"))
+    return fields.select("doc_id", F.col("_f.field").alias("field"),
+                         F.posexplode("_f.values").alias("value_no", "value"))
 
 
 def text_postings(docs: DataFrame) -> DataFrame:
