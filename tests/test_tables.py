@@ -115,3 +115,13 @@ def test_compaction_keeps_every_table(spark, small_tables):
     assert {name: frame.count() for name, frame in after["indexes"].items()} == counts
     assert sorted(map(repr, after["counters"].collect())) == sums
     assert after["terms"].count() == before["terms"].count()
+
+
+def test_load_run_preview_follows_manifest_and_validation(spark, small_tables):
+    preview = landing.load_run_preview(spark, small_tables).collect()
+    manifest = landing.source_manifest(spark, small_tables).collect()
+    assert sorted((r["run_id"], r["pattern"], r["path"] or "") for r in preview) == \
+        sorted((r["run_id"], r["pattern"], r["path"] or "") for r in manifest)
+    status = {r["path"]: r["status"] for r in landing.validate_sources(spark, small_tables).collect()}
+    for r in preview:
+        assert r["status"] == (status[r["path"]] if r["path"] else "missing")

@@ -228,3 +228,18 @@ SELECT path,
        lower(path) LIKE '%.gz' AS compressed
 FROM source_listing
 """
+
+
+def load_run_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """For every load request, the landing entries its source names, with
+    each entry's format, status and statement count: what the load would
+    read, skip or fail on, before it runs.  A plain source item naming no
+    entry shows with status 'missing'."""
+    manifest = source_manifest(spark, folder)
+    report = rdf.validate_sources(read_input(spark, folder, "source_listing"), _lines(spark, folder),
+                                  read_input(spark, folder, "ttl_files"))
+    joined = manifest.join(report, "path", "left")
+    return joined.select(
+        "run_id", "pattern", "path", "format",
+        F.when(F.col("path").isNull(), F.lit("missing")).otherwise(F.col("status")).alias("status"),
+        "statements", "first_bad_line")
