@@ -36,8 +36,9 @@ def fn_document_id(spark: SparkSession, folder: str) -> DataFrame:
 
 class ParquetBatchWriter:
     """A writer that stores each batch as one Parquet file in a folder; a
-    stand-in for an external bulk endpoint.  Files are named by partition,
-    attempt and batch, so a retried task writes new files."""
+    stand-in for an external bulk endpoint.  A file is named by partition
+    and batch number, so a task retried after a lost executor rewrites the
+    same files instead of adding copies."""
 
     def __init__(self, folder: str):
         self.folder = folder
@@ -47,7 +48,7 @@ class ParquetBatchWriter:
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
-        name = f"part-{ctx.partitionId():05d}-{ctx.attemptNumber()}-{self.count:06d}.parquet"
+        name = f"part-{ctx.partitionId():05d}-{self.count:06d}.parquet"
         filesystem, root = pafs.FileSystem.from_uri(self.folder)
         filesystem.create_dir(root, recursive=True)
         pq.write_table(table, f"{root}/{name}", filesystem=filesystem)
