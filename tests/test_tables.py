@@ -125,3 +125,20 @@ def test_load_run_preview_follows_manifest_and_validation(spark, small_tables):
     status = {r["path"]: r["status"] for r in landing.validate_sources(spark, small_tables).collect()}
     for r in preview:
         assert r["status"] == (status[r["path"]] if r["path"] else "missing")
+
+
+@pytest.mark.parametrize("copy", ["sf0.001", "odd"])
+def test_refreshed_postings_equal_a_full_rebuild(spark, copy):
+    import os
+
+    from triplane.operators import documents as doc_ops
+    from triplane.operators import search
+    from triplane.plans import search as search_plans
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], copy)
+    stored = read_input(spark, folder, "stored_docs")
+    replayed = doc_ops.apply_requests(stored, read_input(spark, folder, "doc_ops"), doc_plans.ALL_REQUESTS).cache()
+    new_docs = doc_ops.final_documents(replayed, stored)
+    refreshed = search_plans.refresh_postings(search.text_postings(stored), new_docs, doc_ops.outcomes(replayed))
+    full = search.text_postings(new_docs)
+    assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0

@@ -176,7 +176,10 @@ def docs_clear(spark: SparkSession, folder: str) -> DataFrame:
     return publish_documents(spark, store, doc_ops.empty_documents(spark))
 
 
-def _replay(spark: SparkSession, folder: str, kinds: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+ALL_REQUESTS = ("merge", "put", "insert", "update", "delete", "clear_contexts")
+
+
+def replay_requests(spark: SparkSession, folder: str, kinds: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
     """Replay requests, stage the result once, publish the documents and
     return (documents, outcomes)."""
     stored = _stored(spark, folder)
@@ -196,27 +199,27 @@ def _request_outcomes(outcomes: DataFrame) -> DataFrame:
 
 
 def docs_put(spark: SparkSession, folder: str) -> DataFrame:
-    return _replay(spark, folder, ("put",))[0]
+    return replay_requests(spark, folder, ("put",))[0]
 
 
 def docs_merge_values(spark: SparkSession, folder: str) -> DataFrame:
-    return _replay(spark, folder, ("merge",))[0]
+    return replay_requests(spark, folder, ("merge",))[0]
 
 
 def docs_insert(spark: SparkSession, folder: str) -> DataFrame:
-    return _request_outcomes(_replay(spark, folder, ("insert",))[1])
+    return _request_outcomes(replay_requests(spark, folder, ("insert",))[1])
 
 
 def docs_update(spark: SparkSession, folder: str) -> DataFrame:
-    return _request_outcomes(_replay(spark, folder, ("update",))[1])
+    return _request_outcomes(replay_requests(spark, folder, ("update",))[1])
 
 
 def docs_delete(spark: SparkSession, folder: str) -> DataFrame:
-    return _request_outcomes(_replay(spark, folder, ("delete",))[1])
+    return _request_outcomes(replay_requests(spark, folder, ("delete",))[1])
 
 
 def docs_apply_ops(spark: SparkSession, folder: str) -> DataFrame:
-    return _replay(spark, folder, ("merge", "put", "insert", "update", "delete", "clear_contexts"))[0]
+    return replay_requests(spark, folder, ALL_REQUESTS)[0]
 
 
 def docs_clear_contexts(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,20 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplane.operators import documents as doc_ops
 from triplane.operators import ranking, search
+from triplane.operators.util import bounded_broadcast
 from triplane.plans import docs as doc_plans
 from triplane.session import scratch_path
 from triplane.sources.tables import read_input
 
 
 def stage_index(spark: SparkSession, docs: DataFrame) -> search.SearchIndex:
-    """Postings and field lengths of ``docs``, written once and read back."""
+    """Postings, field lengths and per-field corpus statistics of ``docs``,
+    each written once and read back, so a batch of requests reuses them."""
     base = scratch_path(spark, "search_index")
     search.text_postings(docs).write.parquet(f"{base}/postings")
     postings = spark.read.parquet(f"{base}/postings")
     search.field_lengths(postings).write.parquet(f"{base}/field_lengths")
-    return search.SearchIndex(docs, postings, spark.read.parquet(f"{base}/field_lengths"))
+    lengths = spark.read.parquet(f"{base}/field_lengths")
+    search.field_stats(docs, lengths).write.parquet(f"{base}/field_stats")
+    return search.SearchIndex(docs, postings, lengths, spark.read.parquet(f"{base}/field_stats"))
 
 
 def _index(spark: SparkSession, folder: str) -> search.SearchIndex:
@@ -38,29 +41,28 @@ def text_postings(spark: SparkSession, folder: str) -> DataFrame:
     return _index(spark, folder).postings
 
 
-def refresh_postings(spark: SparkSession, old_docs: DataFrame, old_postings: DataFrame,
-                     new_docs: DataFrame) -> DataFrame:
-    """Postings of ``new_docs``, reusing ``old_postings`` for every document
-    whose content and version did not change."""
-    old = old_docs.select("doc_id", F.col("version").alias("_v"),
-                          F.to_json(F.struct("uri", "context", "text", doc_ops.sorted_props(F.col("props")))).alias("_c"))
-    new = new_docs.select("doc_id", "version",
-                          F.to_json(F.struct("uri", "context", "text", doc_ops.sorted_props(F.col("props")))).alias("c"))
-    same = old.join(new, "doc_id").filter((F.col("_v") == F.col("version")) & (F.col("_c") == F.col("c")))
-    unchanged = same.select("doc_id")
-    kept = old_postings.join(unchanged, "doc_id", "left_semi")
-    added = search.text_postings(new_docs.join(unchanged, "doc_id", "left_anti"))
+def refresh_postings(old_postings: DataFrame, new_docs: DataFrame, touched: DataFrame) -> DataFrame:
+    """Postings of ``new_docs``, given the postings before a change and the
+    ids of the documents the change touched (created, changed or deleted).
+
+    Postings of untouched documents are kept as they are; touched ids are
+    few next to the table, so they are broadcast once a count proves it and
+    the old postings are filtered without a shuffle.  Only the touched
+    documents that still exist are analysed again.
+    """
+    ids = bounded_broadcast(touched.select("doc_id").distinct())
+    kept = old_postings.join(ids, "doc_id", "left_anti")
+    added = search.text_postings(new_docs.join(ids, "doc_id", "left_semi"))
     columns = ["token", "doc_id", "field", "value_no", "positions"]
     return kept.select(*columns).unionByName(added.select(*columns))
 
 
 def text_postings_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Postings after applying the request log, touching changed documents only."""
-    stored = read_input(spark, folder, "stored_docs")
-    old = stage_index(spark, stored)
-    new_docs = doc_plans.docs_apply_ops(spark, folder)
+    old = stage_index(spark, read_input(spark, folder, "stored_docs"))
+    new_docs, outcomes = doc_plans.replay_requests(spark, folder, doc_plans.ALL_REQUESTS)
     out = scratch_path(spark, "postings_refreshed")
-    refresh_postings(spark, stored, old.postings, new_docs).write.parquet(out)
+    refresh_postings(old.postings, new_docs, outcomes.select("doc_id")).write.parquet(out)
     return spark.read.parquet(out)
 
 
