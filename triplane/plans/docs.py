@@ -256,7 +256,7 @@ def filter_context(spark: SparkSession, folder: str) -> DataFrame:
     return core.unionByName(named)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names).
+# Expected-result SQL (DuckDB dialect, tables as views under their names).
 # Property keys in use, their field names and document counts.
 DOCS_PROPERTY_FIELDS_SQL = """
 SELECT property, 'p_' || replace(property, '.', '^') AS field, count(*) AS n_docs

@@ -76,7 +76,7 @@ def export_bulk_actions(spark: SparkSession, folder: str) -> DataFrame:
     return written
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names).
+# Expected-result SQL (DuckDB dialect, tables as views under their names).
 # Field names of every predicate in use, and the decoded text field.
 FN_FIELD_NAMES_SQL = """
 SELECT property,

@@ -55,7 +55,7 @@ def geo_query_batch(spark: SparkSession, folder: str) -> DataFrame:
     return geo.query_batch(points(spark, folder), _requests(spark, folder))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names): each
+# Expected-result SQL (DuckDB dialect, tables as views under their names): each
 # request's radius in metres, or the unsupported-unit error.
 FN_DISTANCE_UNITS_SQL = """
 SELECT query_id,

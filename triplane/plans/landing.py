@@ -211,7 +211,7 @@ def validate_sources(spark: SparkSession, folder: str) -> DataFrame:
     return written
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names): the
+# Expected-result SQL (DuckDB dialect, tables as views under their names): the
 # format, branch and compression of every landing entry.
 SOURCE_ROUTING_SQL = r"""
 SELECT path,
