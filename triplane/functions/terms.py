@@ -49,6 +49,8 @@ _LANG = r"@([A-Za-z]++(?:-[A-Za-z0-9]++)*+)"
 _WS = r"[ \t]*"
 
 _STATEMENT_GROUPS = 10
+# Items of a parsed line's split: an empty lead item plus one per group.
+STATEMENT_PARTS = _STATEMENT_GROUPS + 1
 
 
 def _statement_regex() -> str:
@@ -116,7 +118,7 @@ def parse_statement(parts: Column, path: Column, keep_graph: Column, scope_bnode
     ``parts`` should be a column computed by an earlier projection, so the
     regular expression runs once per line.
     """
-    ok = F.size(parts) == _STATEMENT_GROUPS + 1
+    ok = F.size(parts) == STATEMENT_PARTS
 
     def g(i: int) -> Column:
         return F.nullif(F.get(parts, F.lit(i)), F.lit(""))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from triplane.functions.terms import BLANK_OR_COMMENT, parse_statement, statement_parts
+from triplane.functions.terms import BLANK_OR_COMMENT, STATEMENT_PARTS, parse_statement, statement_parts
 from triplane.operators.util import spread
 from triplane.sources.routing import route_format
 
@@ -75,11 +75,22 @@ def parse_lines(lines: DataFrame, formats: tuple[str, ...] = ("ntriples", "nquad
 
 
 def bad_files(parsed: DataFrame) -> DataFrame:
-    """Files with at least one unparseable line, with the first such line."""
+    """Files with at least one unparseable line, with the first such line,
+    from lines already parsed by :func:`parse_lines`."""
     return (parsed.filter(~F.col("ok"))
             .groupBy("path").agg(F.min("line_no").alias("line_no")))
 
 
+def find_bad_files(lines: DataFrame, formats: tuple[str, ...] = ("ntriples", "nquads")) -> DataFrame:
+    """Files with at least one unparseable line, with the first such line,
+    straight from raw lines: only the statement pattern is matched, no rows
+    are built, so this costs a fraction of a full parse."""
+    stmts = statement_lines(lines, formats)
+    parses = F.size(statement_parts(F.col("value"))) == STATEMENT_PARTS
+    return (stmts.filter(~parses)
+            .groupBy("path").agg(F.min("line_no").alias("line_no")))
+
+
 def raise_first_bad(bad: DataFrame) -> None:
     """Fail naming the first bad file (by path), if there is one."""
     first = bad.orderBy("path").limit(1).collect()
@@ -87,14 +98,13 @@ def raise_first_bad(bad: DataFrame) -> None:
         raise UnparseableFileError(first[0]["path"], first[0]["line_no"])
 
 
-def good_statements(parsed: DataFrame, strict: bool) -> DataFrame:
+def good_statements(parsed: DataFrame, bad: DataFrame, strict: bool) -> DataFrame:
     """Parsed statements of files without bad lines.
 
     With ``strict`` a bad file raises ``UnparseableFileError``; otherwise the
     whole file is left out.  The bad-file table has one row per bad file, so
     adaptive execution broadcasts it into the anti join.
     """
-    bad = bad_files(parsed)
     if strict:
         raise_first_bad(bad)
         return parsed.filter(F.col("ok")).drop("ok")
@@ -110,7 +120,8 @@ def read_statement_lines(lines: DataFrame, fmt: str, strict: bool = True,
     """
     unique = lines.dropDuplicates(["path", "line_no"])
     parsed = parse_lines(unique, (fmt,), scope_bnodes)
-    return good_statements(parsed, strict).select("path", "line_no", *QUAD_COLUMNS)
+    bad = find_bad_files(lines, (fmt,))
+    return good_statements(parsed, bad, strict).select("path", "line_no", *QUAD_COLUMNS)
 
 
 def read_ntriples(lines: DataFrame, strict: bool = True, scope_bnodes: bool = True) -> DataFrame:
@@ -126,5 +137,4 @@ def read_nquads(lines: DataFrame, strict: bool = True, scope_bnodes: bool = True
 def line_statements(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Quad rows of every statement line of every line file (both formats),
     one row per line occurrence: the bag the line set is taken from."""
-    parsed = parse_lines(lines)
-    return good_statements(parsed, strict)
+    return good_statements(parse_lines(lines), find_bad_files(lines), strict)
