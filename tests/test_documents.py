@@ -85,3 +85,11 @@ def test_clear_contexts_null_safe(spark, stored):
     items = spark.createDataFrame([(None,)], "context string")
     kept, deleted = docs.clear_contexts(stored, items)
     assert kept.count() == 0 and deleted.select(F.col("doc_id")).collect()[0]["doc_id"] == "a"
+
+
+def test_documents_by_subject_and_graph(spark):
+    literals = spark.createDataFrame(
+        [("s", "p", "b", "literal", None, None, None), ("s", "p", "c", "literal", None, None, "g")],
+        "s string, p string, o string, o_kind string, o_datatype string, o_lang string, g string")
+    rows = {r["doc_id"]: r for r in docs.documents_by_subject(literals, by_context=True).collect()}
+    assert set(rows) == {"s", "s g"} and rows["s g"]["context"] == "g" and rows["s g"]["text"] == ["c"]

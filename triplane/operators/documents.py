@@ -45,23 +45,27 @@ def text_of(props: Column) -> Column:
 
 # --- building documents from literal quads ------------------------------------
 
-def documents_by_subject(literals: DataFrame) -> DataFrame:
+def documents_by_subject(literals: DataFrame, by_context: bool = False) -> DataFrame:
     """One context-free document per subject gathering its literal values
-    from all graphs: one entry per distinct quad, lists sorted.
+    from all graphs: one entry per distinct quad, lists sorted.  With
+    ``by_context`` there is one document per (subject, graph) instead, keyed
+    like the documents of an incremental load.
 
     Values are first collected per (subject, predicate), so a subject with
     many predicates is assembled from pre-aggregated lists; the last step
     builds one row per subject, which for a very large subject is one very
     large row.
     """
-    per_property = literals.groupBy("s", "p").agg(F.sort_array(F.collect_list("o")).alias("values"))
-    per_subject = per_property.groupBy("s").agg(
+    keys = ["s", "g"] if by_context else ["s"]
+    per_property = literals.groupBy(*keys, "p").agg(F.sort_array(F.collect_list("o")).alias("values"))
+    per_subject = per_property.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("p", "values"))).alias("props"),
         F.sort_array(F.flatten(F.collect_list("values"))).alias("text"),
     )
+    context = F.col("g") if by_context else F.lit(None).cast("string")
     return per_subject.select(
-        F.col("s").alias("doc_id"), F.col("s").alias("uri"),
-        F.lit(None).cast("string").alias("context"), "text", "props")
+        document_id(F.col("s"), context).alias("doc_id"), F.col("s").alias("uri"),
+        context.alias("context"), "text", "props")
 
 
 def replace_documents(stored: DataFrame, new_docs: DataFrame) -> DataFrame:

@@ -127,11 +127,12 @@ def merge_into(spark: SparkSession, store: str, literals: DataFrame) -> None:
 
 
 def initial_load(spark: SparkSession, folder: str, store: str, source: str | list[str],
-                 properties: list[str] | None, strict: bool) -> DataFrame:
-    """One document per subject from all graphs, replacing stored documents by id."""
+                 properties: list[str] | None, strict: bool, by_context: bool = False) -> DataFrame:
+    """One document per subject from all graphs (or, with ``by_context``,
+    per subject and graph), replacing stored documents by id."""
     literals = quad_ops.filter_properties(
         quad_ops.filter_literals(source_quads(spark, folder, source, strict)), properties)
-    replace_into(spark, store, doc_ops.documents_by_subject(literals))
+    replace_into(spark, store, doc_ops.documents_by_subject(literals, by_context))
     return current_documents(spark, store)
 
 
