@@ -129,3 +129,17 @@ def test_read_text_lines_numbers_lines(spark, tmp_path):
     assert got == [("a.nt", 1, "# h"), ("a.nt", 2, "<ht"), ("a.nt", 3, ""), ("a.nt", 4, "<ht"),
                    ("b.nq", 1, "<ht")]
     assert quads.line_set(lines).count() == 3
+
+
+def test_read_a_landing_folder(spark, tmp_path):
+    from triplane.sources import rdf
+
+    (tmp_path / "a.nt").write_text("<http://e.org/s> <http://e.org/p> \"x\" .\n_:b <http://e.org/p> _:c .\n")
+    (tmp_path / "b.ttl").write_text("@prefix e: <http://e.org/> .\ne:s e:p e:o , e:q .\n")
+    (tmp_path / "notes.xyz").write_text("not rdf\n")
+    listing = rdf.list_landing(spark, str(tmp_path / "*"))
+    lines, files = rdf.read_landed(spark, listing)
+    statements = rdf.read_rdf(lines, files, strict=True)
+    assert statements.count() == 4
+    skipped = rdf.read_error_policy(listing, lines, files).collect()
+    assert [(r["path"].rsplit("/", 1)[1], r["reason"]) for r in skipped] == [("notes.xyz", "unknown_format")]
