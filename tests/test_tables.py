@@ -142,3 +142,68 @@ def test_refreshed_postings_equal_a_full_rebuild(spark, copy):
     refreshed = search_plans.refresh_postings(search.text_postings(stored), new_docs, doc_ops.outcomes(replayed))
     full = search.text_postings(new_docs)
     assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
+
+
+def _python_line_set(rows):
+    """A plain-Python reading of statement lines, written independently of
+    the Spark parser, for comparison."""
+    import hashlib
+    import re
+
+    iri = r"<([A-Za-z][A-Za-z0-9+.\-]*:[^<>\"{}|^`\\\x00-\x20]*)>"
+    bnode = r"_:([\w](?:[\w\-.]*[\w\-])?)"
+    lit = r'"((?:[^"\\\n\r]|\\[tbnrf"\'\\]|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8})*)"(?:@([A-Za-z]+(?:-[A-Za-z0-9]+)*)|\^\^' + iri + ")?"
+    term = f"(?:{iri}|{bnode})"
+    line_re = re.compile(rf"^[ \t]*{term}[ \t]*{iri}[ \t]*(?:{iri}|{bnode}|{lit})[ \t]*(?:{term}[ \t]*)?\.[ \t]*(?:#.*)?\r?$")
+    escapes = {"t": "\t", "b": "\b", "n": "\n", "r": "\r", "f": "\f", '"': '"', "'": "'", "\\": "\\"}
+
+    def unescape(text):
+        return re.sub(r"\\(u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8}|.)",
+                      lambda m: chr(int(m.group(1)[1:], 16)) if m.group(1)[0] in "uU" else escapes[m.group(1)], text)
+
+    by_file, bad = {}, set()
+    for path, value in rows:
+        if re.match(r"^\s*(#.*)?$", value, re.S):
+            continue
+        m = line_re.match(value)
+        if not m:
+            bad.add(path)
+            continue
+        by_file.setdefault(path, []).append(m.groups())
+    quads_out = set()
+    for path, groups in by_file.items():
+        if path in bad:
+            continue
+        scope = "_:" + hashlib.md5(path.encode()).hexdigest()[:12] + "_"
+        nquads = path.lower().removesuffix(".gz").endswith(".nq")
+        for g in groups:
+            s = unescape(g[0]) if g[0] else scope + g[1]
+            if g[3] is not None:
+                o, kind, dt, lang = unescape(g[3]), "iri", None, None
+            elif g[4] is not None:
+                o, kind, dt, lang = scope + g[4], "bnode", None, None
+            else:
+                lang = g[6].lower() if g[6] else None
+                dt = ("http://www.w3.org/1999/02/22-rdf-syntax-ns#langString" if lang
+                      else unescape(g[7]) if g[7] else "http://www.w3.org/2001/XMLSchema#string")
+                o, kind = unescape(g[5]), "literal"
+            graph = (unescape(g[8]) if g[8] else scope + g[9]) if nquads and (g[8] or g[9]) else None
+            quads_out.add((s, unescape(g[2]), o, kind, dt, lang, graph))
+    return quads_out
+
+
+def test_line_set_matches_a_plain_python_reading(spark, small_tables, line_set):
+    rows = [(r["path"], r["value"]) for r in read_input(spark, small_tables, "nt_lines").collect()]
+    expected = _python_line_set(rows)
+    got = {tuple(r) for r in line_set.collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("copy", ["sf0.01", "odd"])
+def test_line_set_matches_plain_python_on_other_copies(spark, copy):
+    import os
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], copy)
+    lines = read_input(spark, folder, "nt_lines")
+    expected = _python_line_set([(r["path"], r["value"]) for r in lines.collect()])
+    assert {tuple(r) for r in quads.line_set(lines).collect()} == expected
