@@ -207,3 +207,37 @@ def test_line_set_matches_plain_python_on_other_copies(spark, copy):
     lines = read_input(spark, folder, "nt_lines")
     expected = _python_line_set([(r["path"], r["value"]) for r in lines.collect()])
     assert {tuple(r) for r in quads.line_set(lines).collect()} == expected
+
+
+def test_incremental_load_matches_plain_python(spark, small_tables):
+    stored = {r["doc_id"]: {"uri": r["uri"], "context": r["context"], "text": list(r["text"]),
+                            "props": {k: list(v) for k, v in r["props"].items()}, "version": r["version"]}
+              for r in read_input(spark, small_tables, "stored_docs").collect()}
+    dumps = read_input(spark, small_tables, "nt_lines").filter(F.col("path").startswith("/landing/kg/dumps/"))
+    new = {}
+    for r in quads.line_set(dumps).filter(F.col("o_kind") == "literal").collect():
+        doc_id = r["s"] if r["g"] is None else f"{r['s']} {r['g']}"
+        entry = new.setdefault(doc_id, {"uri": r["s"], "context": r["g"], "props": {}})
+        entry["props"].setdefault(r["p"], set()).add(r["o"])
+    expected = dict(stored)
+    for doc_id, entry in new.items():
+        values = set().union(*entry["props"].values())
+        if doc_id not in stored:
+            expected[doc_id] = {"uri": entry["uri"], "context": entry["context"], "text": sorted(values),
+                                "props": {k: sorted(v) for k, v in entry["props"].items()}, "version": 1}
+            continue
+        old = stored[doc_id]
+        props = {k: list(v) for k, v in old["props"].items()}
+        for k, v in entry["props"].items():
+            have = props.get(k, [])
+            props[k] = have + sorted(v - set(have))
+        text = old["text"] + sorted(values - set(old["text"]))
+        added = text != old["text"] or props != old["props"]
+        expected[doc_id] = {"uri": old["uri"], "context": old["context"], "text": text, "props": props,
+                            "version": old["version"] + (1 if added else 0)}
+    store = doc_plans.seeded_store(spark, read_input(spark, small_tables, "stored_docs"))
+    got = doc_plans.incremental_load(spark, small_tables, store, loads.DUMPS_SOURCE, None, False).collect()
+    got = {r["doc_id"]: {"uri": r["uri"], "context": r["context"], "text": list(r["text"]),
+                         "props": {k: list(v) for k, v in r["props"].items()}, "version": r["version"]}
+           for r in got}
+    assert got == expected
