@@ -241,3 +241,37 @@ def test_incremental_load_matches_plain_python(spark, small_tables):
                          "props": {k: list(v) for k, v in r["props"].items()}, "version": r["version"]}
            for r in got}
     assert got == expected
+
+
+def test_search_text_matches_plain_python_bm25(spark, small_tables):
+    import math
+    import re
+    from collections import Counter
+
+    from triplane.plans import search as search_plans
+
+    def toks(value):
+        return re.findall(r"[^\W_]+", value.translate({0x03A3: 0x03C3, 0x0130: 0x69}).lower())
+
+    docs = {r["doc_id"]: Counter(t for v in r["text"] for t in toks(v))
+            for r in read_input(spark, small_tables, "stored_docs").collect()}
+    docs = {d: c for d, c in docs.items() if sum(c.values()) > 0}
+    n_docs = len(docs)
+    avgdl = sum(sum(c.values()) for c in docs.values()) / n_docs
+    df = Counter(t for c in docs.values() for t in c)
+    expected = {}
+    for q in read_input(spark, small_tables, "text_queries").collect():
+        for d, c in docs.items():
+            dl = sum(c.values())
+            score = 0.0
+            hit = False
+            for t in set(toks(q["query"])):
+                if c[t]:
+                    hit = True
+                    idf = math.log(1 + (n_docs - df[t] + 0.5) / (df[t] + 0.5))
+                    score += idf * c[t] * 2.2 / (c[t] + 1.2 * (0.25 + 0.75 * dl / avgdl))
+            if hit:
+                expected[(q["query_id"], d)] = round(score, 6)
+    got = {(r["query_id"], r["doc_id"]): round(r["score"], 6)
+           for r in search_plans.search_text(spark, small_tables).collect()}
+    assert got == expected
