@@ -275,3 +275,36 @@ def test_search_text_matches_plain_python_bm25(spark, small_tables):
     got = {(r["query_id"], r["doc_id"]): round(r["score"], 6)
            for r in search_plans.search_text(spark, small_tables).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("copy", ["sf0.001", "sf0.01"])
+def test_radius_search_matches_all_pairs(spark, copy):
+    import math
+    import os
+
+    from triplane.plans import geo as geo_plans
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], copy)
+    factors = {"metre": 1.0, "degree": 111319.4908, "radian": 6371008.7714, "unity": math.pi * 6371008.7714}
+    points = geo_plans.geo_points(spark, folder).collect()
+    expected = {}
+    for q in read_input(spark, folder, "geo_queries").collect():
+        if q["relation"] is not None or q["lon"] is None or q["distance"] is None or q["distance"] < 0:
+            continue
+        factor = next((f for name, f in factors.items() if q["unit"] and q["unit"].endswith(name)), None)
+        if factor is None:
+            continue
+        radius = q["distance"] * factor
+        for p in points:
+            if p["property"] != q["property"] or (q["context"] is not None and p["context"] != q["context"]):
+                continue
+            p1, p2 = math.radians(q["lat"]), math.radians(p["lat"])
+            h = (math.sin((p2 - p1) / 2) ** 2
+                 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(p["lon"] - q["lon"]) / 2) ** 2)
+            d = 2 * 6371008.7714 * math.asin(math.sqrt(min(1.0, h)))
+            key = (q["query_id"], p["doc_id"])
+            if d <= radius and (key not in expected or d / factor < expected[key]):
+                expected[key] = d / factor
+    got = {(r["query_id"], r["doc_id"]): r["distance"] for r in geo_plans.geo_within_distance(spark, folder).collect()}
+    assert set(got) == set(expected)
+    assert all(abs(got[k] - expected[k]) <= 1e-6 * max(1.0, expected[k]) for k in got)
