@@ -308,3 +308,39 @@ def test_radius_search_matches_all_pairs(spark, copy):
     got = {(r["query_id"], r["doc_id"]): r["distance"] for r in geo_plans.geo_within_distance(spark, folder).collect()}
     assert set(got) == set(expected)
     assert all(abs(got[k] - expected[k]) <= 1e-6 * max(1.0, expected[k]) for k in got)
+
+
+def test_cardinalities_equal_the_string_keyed_counts(spark, line_set):
+    from triplane.functions.terms import object_term, resource_term
+
+    cards = stats.cardinalities(encoding.encode_quads(line_set)).collect()
+    terms = {bytes(r["id"]): r["term"] for r in encoding.term_dictionary(line_set).collect()}
+    got = {(r["kind"], terms.get(bytes(r["id1"])) if r["id1"] else None,
+            terms.get(bytes(r["id2"])) if r["id2"] else None): r["n"] for r in cards}
+    c = stats.card_context(line_set).select(
+        F.lit("C").alias("k"), F.when(F.col("g").isNotNull(), resource_term(F.col("g"))).alias("a"),
+        F.lit(None).cast("string").alias("b"), "n")
+    p = stats.card_predicate(line_set).select(F.lit("P"), resource_term(F.col("p")), F.lit(None).cast("string"), "n")
+    po = stats.card_predicate_object(line_set).select(
+        F.lit("PO"), resource_term(F.col("p")),
+        object_term(F.col("o"), F.col("o_kind"), F.col("o_datatype"), F.col("o_lang")), "n")
+    expected = {(r[0], r[1], r[2]): r[3] for r in c.union(p).union(po).collect()}
+    assert got == expected
+
+
+def test_top_k_matches_ranking_in_python(spark, small_tables):
+    from triplane.plans import search as search_plans
+
+    caps = {r["query_id"]: r["max_docs"] for r in read_input(spark, small_tables, "text_queries").collect()}
+    hits = {}
+    for r in search_plans.search_text(spark, small_tables).collect():
+        hits.setdefault(r["query_id"], []).append((float(f"{r['score']:.8e}"), r["doc_id"]))
+    expected = set()
+    for qid, rows in hits.items():
+        ordered = sorted(rows, key=lambda x: (-x[0], x[1]))
+        cap = caps[qid]
+        for rank, (_, doc_id) in enumerate(ordered, start=1):
+            if cap <= 0 or rank <= cap:
+                expected.add((qid, rank, doc_id))
+    got = {(r["query_id"], r["rank"], r["doc_id"]) for r in search_plans.search_top_k(spark, small_tables).collect()}
+    assert got == expected
