@@ -344,3 +344,51 @@ def test_top_k_matches_ranking_in_python(spark, small_tables):
                 expected.add((qid, rank, doc_id))
     got = {(r["query_id"], r["rank"], r["doc_id"]) for r in search_plans.search_top_k(spark, small_tables).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("copy", ["sf0.001", "sf0.01"])
+def test_polygon_relations_match_python(spark, copy):
+    import os
+    import re
+
+    from triplane.plans import geo as geo_plans
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], copy)
+    points = geo_plans.geo_points(spark, folder).collect()
+
+    def ring_of(wkt):
+        body = re.match(r"(?i)^\s*POLYGON\s*\(\s*\(([^()]*)\)", wkt).group(1)
+        return [tuple(float(x) for x in pair.split()) for pair in body.split(",")]
+
+    def on_edge(ring, x, y):
+        for (ax, ay), (bx, by) in zip(ring, ring[1:]):
+            cross = (bx - ax) * (y - ay) - (by - ay) * (x - ax)
+            if abs(cross) <= 1e-12 and min(ax, bx) <= x <= max(ax, bx) and min(ay, by) <= y <= max(ay, by):
+                return True
+        return False
+
+    def inside(ring, x, y):
+        crossings = 0
+        for (ax, ay), (bx, by) in zip(ring, ring[1:]):
+            if (ay > y) != (by > y) and x < (bx - ax) * (y - ay) / (by - ay) + ax:
+                crossings += 1
+        return crossings % 2 == 1 and not on_edge(ring, x, y)
+
+    expected = set()
+    for q in read_input(spark, folder, "geo_queries").collect():
+        if q["relation"] not in ("intersects", "disjoint", "within", "covers") or not q["shape_wkt"]:
+            continue
+        ring = ring_of(q["shape_wkt"])
+        per_doc = {}
+        for p in points:
+            if p["property"] == q["property"] and (q["context"] is None or p["context"] == q["context"]):
+                per_doc.setdefault(p["doc_id"], []).append(
+                    (inside(ring, p["lon"], p["lat"]), on_edge(ring, p["lon"], p["lat"])))
+        for doc_id, tests in per_doc.items():
+            touches = any(i or o for i, o in tests)
+            keep = {"intersects": touches, "disjoint": not touches,
+                    "within": all(i for i, _ in tests), "covers": all(i or o for i, o in tests)}[q["relation"]]
+            if keep:
+                expected.add((q["query_id"], doc_id))
+    got = {(r["query_id"], r["doc_id"]) for r in geo_plans.geo_relation(spark, folder).collect()}
+    assert got == expected
