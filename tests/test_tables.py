@@ -392,3 +392,65 @@ def test_polygon_relations_match_python(spark, copy):
                 expected.add((q["query_id"], doc_id))
     got = {(r["query_id"], r["doc_id"]) for r in geo_plans.geo_relation(spark, folder).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("copy", ["sf0.001", "sf0.01", "odd"])
+def test_request_log_matches_a_sequential_replay(spark, copy):
+    import os
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], copy)
+    table = {r["doc_id"]: {"uri": r["uri"], "context": r["context"], "text": list(r["text"]),
+                           "props": {k: list(v) for k, v in r["props"].items()}, "version": r["version"]}
+             for r in read_input(spark, folder, "stored_docs").collect()}
+    requests = {}
+    for r in read_input(spark, folder, "doc_ops").collect():
+        requests.setdefault(r["op_id"], r)
+
+    def flat(props):
+        return [v for k in sorted(props) for v in (props[k] or []) if v is not None]
+
+    for r in sorted(requests.values(), key=lambda r: (r["issued_at"], r["op_id"])):
+        props = {k: list(v or []) for k, v in (r["props"] or {}).items()}
+        doc_id = r["doc_id"] if r["doc_id"] is not None else (
+            None if r["uri"] is None else r["uri"] if r["context"] is None else f"{r['uri']} {r['context']}")
+        doc = table.get(doc_id)
+        if r["op"] == "clear_contexts":
+            for key in [k for k, d in table.items() if d["context"] in (r["contexts"] or [])]:
+                del table[key]
+        elif doc_id is None:
+            continue
+        elif r["op"] == "merge":
+            if doc is None:
+                clean = {k: list(dict.fromkeys(v for v in vals if v is not None)) for k, vals in props.items()}
+                table[doc_id] = {"uri": r["uri"], "context": r["context"], "props": clean,
+                                 "text": flat(clean), "version": 1}
+            else:
+                added = False
+                for k in sorted(props):
+                    for v in props[k]:
+                        if v is None:
+                            continue
+                        target = doc["props"].setdefault(k, [])
+                        if v not in target:
+                            target.append(v)
+                            added = True
+                        if v not in doc["text"]:
+                            doc["text"].append(v)
+                            added = True
+                doc["version"] += 1 if added else 0
+        elif r["op"] == "put":
+            table[doc_id] = {"uri": r["uri"], "context": r["context"], "props": props, "text": flat(props),
+                             "version": 1 if doc is None else doc["version"] + 1}
+        elif r["op"] == "insert" and doc is None:
+            table[doc_id] = {"uri": r["uri"], "context": r["context"], "props": props, "text": flat(props),
+                             "version": 1}
+        elif r["op"] == "update" and doc is not None and doc["version"] == r["version"]:
+            doc["props"].update(props)
+            doc["text"] = flat(doc["props"])
+            doc["version"] += 1
+        elif r["op"] == "delete" and doc is not None and doc["version"] == r["version"]:
+            del table[doc_id]
+    got = {r["doc_id"]: {"uri": r["uri"], "context": r["context"], "text": list(r["text"]),
+                         "props": {k: list(v) for k, v in r["props"].items()}, "version": r["version"]}
+           for r in doc_plans.docs_apply_ops(spark, folder).collect()}
+    assert got == table
