@@ -454,3 +454,30 @@ def test_request_log_matches_a_sequential_replay(spark, copy):
                          "props": {k: list(v) for k, v in r["props"].items()}, "version": r["version"]}
            for r in doc_plans.docs_apply_ops(spark, folder).collect()}
     assert got == table
+
+
+def test_initial_load_matches_plain_python(spark, small_tables):
+    stored = {r["doc_id"]: {"uri": r["uri"], "context": r["context"], "text": list(r["text"]),
+                            "props": {k: list(v) for k, v in r["props"].items()}, "version": r["version"]}
+              for r in read_input(spark, small_tables, "stored_docs").collect()}
+    dumps = read_input(spark, small_tables, "nt_lines").filter(F.col("path").startswith("/landing/kg/dumps/"))
+    built = {}
+    for r in quads.line_set(dumps).filter(F.col("o_kind") == "literal").collect():
+        built.setdefault(r["s"], {}).setdefault(r["p"], []).append(r["o"])
+    expected = dict(stored)
+    for s, props in built.items():
+        props = {k: sorted(v) for k, v in props.items()}
+        text = sorted(v for vals in props.values() for v in vals)
+        old = stored.get(s)
+        if old is None:
+            version = 1
+        elif old["props"] == props and old["text"] == text:
+            version = old["version"]
+        else:
+            version = old["version"] + 1
+        expected[s] = {"uri": s, "context": None, "text": text, "props": props, "version": version}
+    store = doc_plans.seeded_store(spark, read_input(spark, small_tables, "stored_docs"))
+    got = {r["doc_id"]: {"uri": r["uri"], "context": r["context"], "text": list(r["text"]),
+                         "props": {k: list(v) for k, v in r["props"].items()}, "version": r["version"]}
+           for r in doc_plans.initial_load(spark, small_tables, store, loads.DUMPS_SOURCE, None, False).collect()}
+    assert got == expected
