@@ -481,3 +481,84 @@ def test_initial_load_matches_plain_python(spark, small_tables):
                          "props": {k: list(v) for k, v in r["props"].items()}, "version": r["version"]}
            for r in doc_plans.initial_load(spark, small_tables, store, loads.DUMPS_SOURCE, None, False).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("copy", ["sf0.001", "sf0.01"])
+def test_clause_search_matches_plain_python(spark, copy):
+    import math
+    import os
+    import re
+    from collections import Counter
+
+    from triplane.plans import search as search_plans
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], copy)
+
+    def toks(value):
+        return re.findall(r"[^\W_]+", (value or "").translate({0x03A3: 0x03C3, 0x0130: 0x69}).lower())
+
+    docs = read_input(spark, folder, "stored_docs").collect()
+    fields = {}
+    for d in docs:
+        fields.setdefault("", {})[d["doc_id"]] = [toks(v) for v in d["text"]]
+        for k, vals in d["props"].items():
+            fields.setdefault(k, {})[d["doc_id"]] = [toks(v) for v in vals]
+    stats = {}
+    for f, per_doc in fields.items():
+        lengths = {d: sum(len(t) for t in vals) for d, vals in per_doc.items()}
+        corpus = {d: n for d, n in lengths.items() if n > 0} if f == "" else lengths
+        df = Counter(t for d in corpus for t in {t for v in per_doc[d] for t in v})
+        stats[f] = (len(corpus), sum(corpus.values()) / max(len(corpus), 1), df, corpus)
+
+    def bm25(f, doc, terms):
+        n, avgdl, df, corpus = stats[f]
+        if doc not in corpus:
+            return 0.0, False
+        counts = Counter(t for v in fields[f][doc] for t in v)
+        score, hit = 0.0, False
+        for t in set(terms):
+            if counts[t]:
+                hit = True
+                idf = math.log(1 + (n - df[t] + 0.5) / (df[t] + 0.5))
+                score += idf * counts[t] * 2.2 / (counts[t] + 1.2 * (0.25 + 0.75 * corpus[doc] / avgdl))
+        return score, hit
+
+    uri = {d["doc_id"]: d["uri"] for d in docs}
+    expected = {}
+    for q in read_input(spark, folder, "text_queries").collect():
+        if q["clauses"] is None:
+            continue
+        f = q["property"] or ""
+        if f not in fields:
+            continue
+        for doc, values in fields[f].items():
+            if q["subject"] is not None and uri[doc] != q["subject"]:
+                continue
+            musts = shoulds = nots = 0
+            score = 0.0
+            for c in q["clauses"]:
+                if c["kind"] == "prefix":
+                    prefix = (c["text"] or "").translate({0x03A3: 0x03C3, 0x0130: 0x69}).lower()
+                    matched, add = any(t.startswith(prefix) for v in values for t in v), 1.0
+                else:
+                    terms = toks(c["text"])
+                    add, hit = bm25(f, doc, terms)
+                    if c["kind"] == "phrase":
+                        k = len(terms)
+                        hit = k > 0 and any(v[i:i + k] == terms for v in values for i in range(len(v)))
+                    matched = hit
+                if matched:
+                    if c["occur"] == "must":
+                        musts += 1
+                    elif c["occur"] == "should":
+                        shoulds += 1
+                    else:
+                        nots += 1
+                    if c["occur"] != "must_not":
+                        score += add
+            need = sum(1 for c in q["clauses"] if c["occur"] == "must")
+            if nots == 0 and musts == need and (need > 0 or shoulds > 0):
+                expected[(q["query_id"], doc)] = round(score, 6)
+    got = {(r["query_id"], r["doc_id"]): round(r["score"], 6)
+           for r in search_plans.search_clauses(spark, folder).collect()}
+    assert got == expected
