@@ -562,3 +562,49 @@ def test_clause_search_matches_plain_python(spark, copy):
     got = {(r["query_id"], r["doc_id"]): round(r["score"], 6)
            for r in search_plans.search_clauses(spark, folder).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("copy", ["sf0.001", "sf0.01"])
+def test_manifest_matches_python_globs(spark, copy):
+    import os
+    import re
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], copy)
+    listing = {r["path"]: r["is_dir"] for r in read_input(spark, folder, "source_listing").collect()}
+
+    def to_regex(glob):
+        out, depth = "", 0
+        for ch in glob:
+            if ch == "*":
+                out += "[^/]*"
+            elif ch == "?":
+                out += "[^/]"
+            elif ch == "{":
+                out, depth = out + "(?:", depth + 1
+            elif ch == "}":
+                out, depth = out + ")", depth - 1
+            elif ch == "," and depth:
+                out += "|"
+            else:
+                out += re.escape(ch)
+        return re.compile(out + r"\Z")
+
+    expected = set()
+    for run in read_input(spark, folder, "load_runs").collect():
+        items, depth, current = [], 0, ""
+        for ch in run["source"]:
+            if ch == "," and depth == 0:
+                items.append(current)
+                current = ""
+                continue
+            depth += (ch == "{") - (ch == "}")
+            current += ch
+        items.append(current)
+        for pattern in {i.strip(" \t") for i in items} - {""}:
+            hits = [p for p in listing if to_regex(pattern).match(p)]
+            for p in hits:
+                expected.add((run["run_id"], pattern, p, listing[p]))
+            if not hits and not re.search(r"[*?{]", pattern):
+                expected.add((run["run_id"], pattern, None, None))
+    got = {tuple(r) for r in landing.source_manifest(spark, folder).collect()}
+    assert got == expected
