@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplane.llm import decontamination, language, lines, packing, sharding, simhash
+from triplane.llm import (
+    decontamination,
+    language,
+    license_scan,
+    lines,
+    packing,
+    personal_data,
+    sharding,
+    simhash,
+    toxicity,
+    vector_search,
+)
 from triplane.llm.common import held_out
 from triplane.sources.tables import read_input
 
@@ -48,3 +59,27 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with every repeated or nearly repeated line removed."""
     return lines.drop_repeated_lines(read_input(spark, folder, "documents"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences stated in every document."""
+    return license_scan.scan_licences(read_input(spark, folder, "documents"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in every document."""
+    documents = read_input(spark, folder, "documents")
+    return personal_data.find_personal_data(documents, personal_data.train(documents))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    return vector_search.top_k(read_input(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    documents = read_input(spark, folder, "documents")
+    apart = held_out(F.col("doc_id"))
+    network = toxicity.train(documents, read_input(spark, folder, "labels"), ~apart)
+    return toxicity.score_documents(documents, network).select("doc_id", apart.alias("held_out"), "score", "predicted")
