@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 # Known sentences, normalised; <v> stands for a version number.
 SENTENCES = {
     "apache-grant": "licensed under the apache license version <v>",
+    "apache-header": "licensed under the apache license version <v> the license",
     "apache-compliance": "you may not use this file except in compliance with the license",
     "apache-copy": "you may obtain a copy of the license at",
     "apache-as-is": "unless required by applicable law or agreed to in writing software distributed under the license "
@@ -57,7 +58,9 @@ SENTENCES = {
 # Licences by the ordered sentences that state them; {v} takes the version found.
 RULES = [
     ("Apache-{v}", ("apache-grant", "apache-compliance", "apache-copy", "apache-as-is")),
+    ("Apache-{v}", ("apache-header", "apache-compliance", "apache-copy", "apache-as-is")),
     ("Apache-{v}", ("apache-grant",)),
+    ("Apache-{v}", ("apache-header",)),
     ("MIT", ("mit-permission", "mit-notice")),
     ("MIT", ("mit-grant",)),
     ("MIT", ("mit-licensed",)),
