@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_M = 6_371_008.7714
 METRES_PER_DEGREE = 111_319.4908
 
-# Supported OGC units (matched by the end of the unit IRI) and metres per unit.
+# Supported OGC units (the last segment of the unit IRI) and metres per unit.
 UNIT_FACTORS = {
     "metre": 1.0,
     "degree": METRES_PER_DEGREE,
@@ -30,8 +30,9 @@ POINT_PATTERN = r"(?i)^\s*POINT\s*\(\s*(" + _NUMBER + r")\s+(" + _NUMBER + r")\s
 def unit_factor(unit: Column) -> Column:
     """Metres per unit, or null for an unsupported unit."""
     out = F.lit(None).cast("double")
+    last = F.element_at(F.split(unit, "[/#]"), -1)
     for name, factor in reversed(list(UNIT_FACTORS.items())):
-        out = F.when(unit.endswith(name), F.lit(factor)).otherwise(out)
+        out = F.when(last == name, F.lit(factor)).otherwise(out)
     return out
 
 
@@ -65,8 +66,9 @@ def haversine_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Colum
 
 
 def lat_bands(lat: Column, radius_m: Column) -> Column:
-    """The 1-degree latitude bands (floor of latitude) a circle can touch."""
-    reach = F.degrees(radius_m / EARTH_RADIUS_M)
+    """The 1-degree latitude bands (floor of latitude) a circle can touch,
+    with a margin for rounding: the exact distance decides on the edge."""
+    reach = F.degrees(radius_m / EARTH_RADIUS_M) + 1e-6
     low = F.greatest(F.floor(lat - reach), F.lit(-90)).cast("int")
     high = F.least(F.floor(lat + reach), F.lit(90)).cast("int")
     return F.sequence(low, high)

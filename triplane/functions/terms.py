@@ -32,10 +32,16 @@ RDF_NIL = RDF + "nil"
 GEO_WKT_LITERAL = "http://www.opengis.net/ont/geosparql#wktLiteral"
 
 # --- grammar pieces (Java regex syntax) -------------------------------------
+# A character escape that names a real character: one code point outside the
+# surrogate range, or an escaped surrogate pair.
+_HEX = "[0-9A-Fa-f]"
+_PAIR = rf"u[Dd][89ABab]{_HEX}{{2}}\\u[Dd][C-Fc-f]{_HEX}{{2}}"
+_PLAIN = rf"(?:[0-9A-CEFa-cef]{_HEX}{{3}}|[Dd][0-7]{_HEX}{{2}})"
+_CHARACTER = rf"(?:u{_PLAIN}|{_PAIR}|U0000{_PLAIN}|U00(?:0[1-9A-Fa-f]|10){_HEX}{{4}})"
 # An absolute IRI: a scheme, then IRI characters or \u / \U escapes.
 _IRI_BODY = (
     r"[A-Za-z][A-Za-z0-9+.\-]*+:"
-    r"(?:[^\x00-\x20<>\"{}|^`\\]++|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8})*+"
+    r"(?:[^\x00-\x20<>\"{}|^`\\]++|\\" + _CHARACTER + ")*+"
 )
 _IRI = "<(" + _IRI_BODY + ")>"
 # A blank-node label: may hold '.', but not as its last character.
@@ -43,7 +49,7 @@ _BNODE = r"_:([\p{L}\p{N}_](?:[\p{L}\p{N}_\-.·]*[\p{L}\p{N}_\-·])?)"
 # A quoted literal with every escape valid; possessive so long values cannot
 # exhaust the matcher's stack.
 _LITERAL = (
-    r'("[^"\\\n\r]*+(?:\\(?:[tbnrf"\'\\]|u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8})[^"\\\n\r]*+)*+")'
+    r'("[^"\\\n\r]*+(?:\\(?:[tbnrf"\'\\]|' + _CHARACTER + r')[^"\\\n\r]*+)*+")'
 )
 _LANG = r"@([A-Za-z]++(?:-[A-Za-z0-9]++)*+)"
 _WS = r"[ \t]*"
@@ -73,7 +79,7 @@ _REPLACEMENT = "".join("\n$" + str(i) for i in range(1, _STATEMENT_GROUPS + 1))
 BLANK_OR_COMMENT = r"(?s)^\s*+(?:#.*)?\z"
 
 # Escape sequences of N-Triples strings and IRIs, and runs without escapes.
-_ESCAPE_PIECES = r"\\(?:u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8}|.)|[^\\]++"
+_ESCAPE_PIECES = r"\\(?:" + _PAIR + r"|u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8}|.)|[^\\]++"
 
 
 def unescape(value: Column) -> Column:
@@ -90,7 +96,8 @@ def unescape(value: Column) -> Column:
             .when(kind == "n", F.lit("\n"))
             .when(kind == "r", F.lit("\r"))
             .when(kind == "f", F.lit("\f"))
-            .when(kind == "u", F.decode(F.unhex(F.substring(t, 3, 4)), "UTF-16BE"))
+            .when(kind == "u", F.decode(F.unhex(F.concat(F.substring(t, 3, 4), F.substring(t, 9, 4))), "UTF-16BE"))
+            .when(F.substring(t, 2, 5) == "U0000", F.decode(F.unhex(F.substring(t, 7, 4)), "UTF-16BE"))
             .when(kind == "U", F.decode(F.unhex(F.substring(t, 3, 8)), "UTF-32"))
             .otherwise(kind)
         )

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplane.functions.fields import document_id, text_field
-from triplane.operators.util import bounded_broadcast
 from triplane.session import ensure_workers_import
 
 DOC_SCHEMA = ("doc_id string, uri string, context string, text array<string>, "
@@ -154,7 +153,7 @@ def clear_contexts(docs: DataFrame, contexts: DataFrame) -> tuple[DataFrame, Dat
     The graph list is small and proven so by a count, then broadcast; the
     null-safe join never shuffles the documents.
     """
-    items = bounded_broadcast(contexts.select(F.col("context").alias("_ctx")).distinct())
+    items = (contexts.select(F.col("context").alias("_ctx")).distinct())
     cond = docs["context"].eqNullSafe(items["_ctx"])
     deleted = docs.join(items, cond, "left_semi")
     kept = docs.join(items, cond, "left_anti")
@@ -184,11 +183,11 @@ def _append_values(doc: dict, props: dict) -> bool:
     """Merge ``props`` into ``doc`` value by value; return whether anything was added."""
     added = False
     for key in sorted(props):
-        values = props[key] or []
+        values = [v for v in props[key] or [] if v is not None]
+        if not values:
+            continue
         target = doc["props"].setdefault(key, [])
         for value in values:
-            if value is None:
-                continue
             if value not in target:
                 target.append(value)
                 added = True
@@ -289,7 +288,7 @@ def _clear_rows(stored: DataFrame, ops: DataFrame, requests: DataFrame) -> DataF
     broadcast after a count and the documents never shuffle for this join."""
     clears = ops.filter(F.col("op") == "clear_contexts").select(
         "op_id", F.unix_micros("issued_at").alias("issued_at"), "contexts")
-    items = bounded_broadcast(clears.select(
+    items = (clears.select(
         "op_id", "issued_at", F.to_json("contexts").alias("contexts_json"),
         F.explode("contexts").alias("_ctx")))
     candidates = stored.select("doc_id", "context").unionByName(requests.select("doc_id", "context")).distinct()

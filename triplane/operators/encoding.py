@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplane.functions.terms import object_term, resource_term, term_id
-from triplane.operators.util import bounded_broadcast
 
 ENCODED_COLUMNS = ["s_id", "p_id", "o_id", "g_id"]
 
@@ -69,7 +68,7 @@ def decode_quads(encoded: DataFrame, terms: DataFrame) -> DataFrame:
         side = t.withColumnRenamed("id", f"_{col}").withColumnRenamed("term", out)
         if small:
             keys = frame.select(F.col(col).alias(f"_{col}")).filter(F.col(f"_{col}").isNotNull()).distinct()
-            side = bounded_broadcast(side.join(keys, f"_{col}", "left_semi"))
+            side = (side.join(keys, f"_{col}", "left_semi"))
         joined = frame.join(side, frame[col] == side[f"_{col}"], "left").drop(f"_{col}")
         missing = frame[col].isNotNull() & F.col(out).isNull()
         return joined.withColumn(out, F.when(missing, F.raise_error(

@@ -17,7 +17,6 @@ from triplane.functions import geo as G
 from triplane.functions.fields import document_id
 from triplane.functions.terms import GEO_WKT_LITERAL
 from triplane.operators import ranking
-from triplane.operators.util import bounded_broadcast
 
 RELATIONS = ("intersects", "disjoint", "within", "covers")
 
@@ -49,7 +48,7 @@ def within_distance(points: DataFrame, queries: DataFrame) -> DataFrame:
     included), honouring the request's graph restriction."""
     reqs = radius_requests(queries).filter(
         F.col("error").isNull() & F.col("radius_m").isNotNull() & F.col("lon").isNotNull() & F.col("lat").isNotNull())
-    bands = bounded_broadcast(reqs.select(
+    bands = (reqs.select(
         "query_id", F.col("property").alias("_prop"), F.col("lon").alias("_lon"), F.col("lat").alias("_lat"),
         "radius_m", "factor", F.col("context").alias("_ctx"),
         F.explode(G.lat_bands(F.col("lat"), F.col("radius_m"))).alias("_band")))
@@ -75,7 +74,7 @@ def decay_rank(hits: DataFrame, queries: DataFrame) -> DataFrame:
     """Rank radius hits by linear decay (1 at the centre, 0.5 at the radius),
     then doc_id; keep ranks up to max_docs when it is positive."""
     scored = hits.withColumn("score", decay_score(F.col("distance_m"), F.col("radius_m")))
-    caps = F.broadcast(queries.select("query_id", "max_docs"))
+    caps = (queries.select("query_id", "max_docs"))
     order = [F.desc(ranking.round_significant(F.col("score"))), F.col("doc_id")]
     return ranking.top_k(scored.join(caps, "query_id"), "query_id", order, F.col("max_docs"))
 
@@ -89,7 +88,7 @@ def shape_requests(queries: DataFrame) -> DataFrame:
 
 def relation_hits(points: DataFrame, queries: DataFrame) -> DataFrame:
     """(query_id, doc_id) of documents satisfying each shape request."""
-    reqs = bounded_broadcast(shape_requests(queries).filter(F.col("error").isNull()).select(
+    reqs = (shape_requests(queries).filter(F.col("error").isNull()).select(
         "query_id", F.col("property").alias("_prop"), F.col("context").alias("_ctx"), "relation",
         G.polygon_ring(F.col("shape_wkt")).alias("ring")))
     pairs = points.join(reqs, points["property"] == reqs["_prop"])
@@ -113,7 +112,7 @@ def query_batch(points: DataFrame, queries: DataFrame) -> DataFrame:
     radius = decay_rank(within_distance(points, queries), queries).select(
         "query_id", "rank", "doc_id", "distance", "score", F.lit(None).cast("string").alias("error"))
     shapes = relation_hits(points, queries)
-    caps = F.broadcast(queries.select("query_id", "max_docs"))
+    caps = (queries.select("query_id", "max_docs"))
     shape_ranked = ranking.top_k(shapes.join(caps, "query_id"), "query_id", [F.col("doc_id")], F.col("max_docs"))
     shape_rows = shape_ranked.select(
         "query_id", "rank", "doc_id", F.lit(None).cast("double").alias("distance"),

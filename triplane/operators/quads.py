@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplane.functions.fields import document_id
-from triplane.operators.util import bounded_broadcast
 from triplane.sources.lines import QUAD_COLUMNS, line_statements, parse_lines
 
 OBJECT_COLUMNS = ["o", "o_kind", "o_datatype", "o_lang"]
@@ -71,7 +70,7 @@ def filter_properties(quads: DataFrame, properties: list[str] | None) -> DataFra
 def keeps_all_column(properties: Column) -> Column:
     """Column form of :func:`keeps_all` for allow-lists stored in a table."""
     first = F.get(properties, F.lit(0))
-    return properties.isNull() | (F.size(properties) == 0) | first.isNull() | (F.trim(first) == "")
+    return properties.isNull() | (F.size(properties) == 0) | first.isNull() | ~first.rlike(r"(?U)\S")
 
 
 def filter_properties_per_run(quads: DataFrame, runs: DataFrame) -> DataFrame:
@@ -98,7 +97,7 @@ def filter_properties_per_run(quads: DataFrame, runs: DataFrame) -> DataFrame:
     ).select(*quads.columns, "_k._key", "_k._all")
     # The runs side is small and the reserved key is hot, so the runs are
     # broadcast (after a count proves them small) and quads never shuffle.
-    joined = keyed_quads.join(bounded_broadcast(keyed_runs), ["_key", "_all"])
+    joined = keyed_quads.join((keyed_runs), ["_key", "_all"])
     return joined.select("run_id", *quads.columns)
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from triplane.operators import documents as doc_ops
 from triplane.operators import quads as quad_ops
-from triplane.operators.util import bounded_broadcast
 from triplane.plans import snapshots
 from triplane.plans.loads import DUMPS_SOURCE, source_quads
 from triplane.session import scratch_path
@@ -46,7 +45,7 @@ def current_documents(spark: SparkSession, store: str, ids: DataFrame | None = N
     for frame in frames[1:]:
         table = table.unionByName(frame)
     if ids is not None:
-        table = table.join(bounded_broadcast(ids.select("doc_id").distinct()), "doc_id", "left_semi")
+        table = table.join((ids.select("doc_id").distinct()), "doc_id", "left_semi")
     if len(loads) == 1:
         return table.drop("_load")
     latest = table.groupBy("doc_id").agg(

@@ -58,12 +58,9 @@ def geo_query_batch(spark: SparkSession, folder: str) -> DataFrame:
 # Expected-result SQL (DuckDB dialect, tables as views under their names): each
 # request's radius in metres, or the unsupported-unit error.
 FN_DISTANCE_UNITS_SQL = """
-SELECT query_id,
-       distance * CASE WHEN unit LIKE '%metre' THEN 1.0
-                       WHEN unit LIKE '%degree' THEN 111319.4908
-                       WHEN unit LIKE '%radian' THEN 6371008.7714
-                       WHEN unit LIKE '%unity' THEN pi() * 6371008.7714 END AS metres,
-       CASE WHEN NOT (unit LIKE '%metre' OR unit LIKE '%degree' OR unit LIKE '%radian' OR unit LIKE '%unity')
-            THEN 'unsupported unit' END AS error
-FROM geo_queries WHERE unit IS NOT NULL
+SELECT query_id, distance * factor AS metres, CASE WHEN factor IS NULL THEN 'unsupported unit' END AS error
+FROM (SELECT query_id, distance,
+             CASE regexp_extract(unit, '[^/#]*$') WHEN 'metre' THEN 1.0 WHEN 'degree' THEN 111319.4908
+                  WHEN 'radian' THEN 6371008.7714 WHEN 'unity' THEN pi() * 6371008.7714 END AS factor
+      FROM geo_queries WHERE unit IS NOT NULL)
 """

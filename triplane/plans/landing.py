@@ -144,7 +144,10 @@ def fn_literal_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _index(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return indexes.build_index(encoding.encode_quads(the_line_set(spark, folder)), name)
+    """Write one statement index, range partitioned and sorted by its key, and read it back."""
+    path = scratch_path(spark, name)
+    indexes.build_index(encoding.encode_quads(the_line_set(spark, folder)), name).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def index_spoc(spark: SparkSession, folder: str) -> DataFrame:

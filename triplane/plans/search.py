@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplane.operators import ranking, search
-from triplane.operators.util import bounded_broadcast
 from triplane.plans import docs as doc_plans
 from triplane.session import scratch_path
 from triplane.sources.tables import read_input
@@ -50,7 +49,7 @@ def refresh_postings(old_postings: DataFrame, new_docs: DataFrame, touched: Data
     the old postings are filtered without a shuffle.  Only the touched
     documents that still exist are analysed again.
     """
-    ids = bounded_broadcast(touched.select("doc_id").distinct())
+    ids = (touched.select("doc_id").distinct())
     kept = old_postings.join(ids, "doc_id", "left_anti")
     added = search.text_postings(new_docs.join(ids, "doc_id", "left_semi"))
     columns = ["token", "doc_id", "field", "value_no", "positions"]
@@ -94,7 +93,7 @@ def search_highlight(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ranked(hits: DataFrame, queries: DataFrame) -> DataFrame:
     caps = queries.select("query_id", "max_docs")
-    capped = hits.join(F.broadcast(caps), "query_id")
+    capped = hits.join((caps), "query_id")
     order = [F.desc(ranking.round_significant(F.col("score"))), F.col("doc_id")]
     return ranking.top_k(capped, "query_id", order, F.col("max_docs"))
 
@@ -131,6 +130,6 @@ def search_query_batch(spark: SparkSession, folder: str) -> DataFrame:
         F.transform(F.array_sort(F.collect_list(F.struct("property", "value_no", "fragment"))),
                     lambda x: x["fragment"]).alias("_fragments"))
     flags = queries.select("query_id", "highlight")
-    out = ranked.join(grouped, ["query_id", "doc_id"], "left").join(F.broadcast(flags), "query_id")
+    out = ranked.join(grouped, ["query_id", "doc_id"], "left").join((flags), "query_id")
     highlighted = F.when(F.col("highlight"), F.coalesce(F.col("_fragments"), F.array().cast("array<string>")))
     return out.select("query_id", "rank", "doc_id", "score", highlighted.alias("highlighted"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -36,14 +38,16 @@ def workspace(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
     On a cluster this is ``spark.checkpoint.dir`` as configured for the
-    session.  Only when it is unset (a local session, as in tests) is a fresh
-    private folder created and registered as the checkpoint directory.
+    session, and a session without it is refused.  Only a local session, as in
+    tests, gets a fresh private folder, registered as the checkpoint directory.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="triplane-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
@@ -55,22 +59,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(workspace(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-_SHIPPED: set[str] = set()
-
-
 def ensure_workers_import(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (needed by the
-    Arrow-batched tasks) by shipping a zip of it with the session.  A no-op
-    when it has been shipped already."""
-    import shutil
-
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target, "triplane"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir="triplane")
-    spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(app)
+    """Let functions of this package travel with the plans that use them, so
+    executors need no copy of it."""
+    cloudpickle.register_pickle_by_value(sys.modules["triplane"])

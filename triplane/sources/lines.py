@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from triplane.functions.terms import BLANK_OR_COMMENT, STATEMENT_PARTS, parse_statement, statement_parts
-from triplane.operators.util import spread
+from triplane.session import scratch_path
 from triplane.sources.routing import route_format
 
 QUAD_COLUMNS = ["s", "p", "o", "o_kind", "o_datatype", "o_lang", "g"]
@@ -54,7 +54,7 @@ def read_text_lines(spark, paths: list[str] | str) -> DataFrame:
 def statement_lines(lines: DataFrame, formats: tuple[str, ...]) -> DataFrame:
     """Lines of files routed to one of ``formats``, without blank and comment lines."""
     fmt = route_format(F.col("path"))
-    return (spread(lines)
+    return (lines
             .filter(fmt.isin(*formats))
             .filter(~F.col("value").rlike(BLANK_OR_COMMENT))
             .withColumn("_fmt", fmt))
@@ -102,13 +102,17 @@ def good_statements(parsed: DataFrame, bad: DataFrame, strict: bool) -> DataFram
     """Parsed statements of files without bad lines.
 
     With ``strict`` a bad file raises ``UnparseableFileError``; otherwise the
-    whole file is left out.  The bad-file table has one row per bad file, so
-    adaptive execution broadcasts it into the anti join.
+    whole file is left out.  The bad-file table has one row per bad file; it
+    is written first, so the planner knows its size and need not shuffle the
+    statements by path.
     """
     if strict:
         raise_first_bad(bad)
         return parsed.filter(F.col("ok")).drop("ok")
-    return parsed.filter(F.col("ok")).join(bad.select("path"), "path", "left_anti").drop("ok")
+    path = scratch_path(bad.sparkSession, "bad-files")
+    bad.select("path").write.parquet(path)
+    bad = bad.sparkSession.read.schema("path string").parquet(path)
+    return parsed.filter(F.col("ok")).join(bad, "path", "left_anti").drop("ok")
 
 
 def read_statement_lines(lines: DataFrame, fmt: str, strict: bool = True,

@@ -85,16 +85,16 @@ def has_wildcard(pattern: Column) -> Column:
 
 def glob_prefix(pattern: Column) -> Column:
     """The literal directory a glob starts from: its text up to the last '/'
-    before the first wildcard."""
+    before the first wildcard; empty if there is none."""
     return F.regexp_extract(pattern, r"^[^*?{]*/", 0)
 
 
 def path_ancestors(path: Column) -> Column:
-    """Every directory prefix of a path, each ending in '/'."""
+    """Every directory prefix of a path, each ending in '/', and the empty one."""
     segments = F.split(path, "/")
     return F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(segments) - 1, F.lit(1))),
-        lambda i: F.concat(F.array_join(F.slice(segments, 1, i), "/"), F.lit("/")),
+        F.sequence(F.lit(0), F.size(segments) - 1),
+        lambda i: F.when(i == 0, "").otherwise(F.concat(F.array_join(F.slice(segments, 1, i), "/"), F.lit("/"))),
     )
 
 
