@@ -24,9 +24,9 @@ from pyspark.sql.window import Window
 from triplane.llm.common import staged
 
 SCALE = 1_024
-# Rows in a bucket and a query block are at most two to these powers.
+# A bucket holds up to two to this power of vectors, a block about so many queries.
 BUCKET_BITS = 12
-QUERY_BITS = 10
+QUERIES_PER_BLOCK = 1_024
 # From this cosine on, coordinates prune better than lengths.
 TIGHT = 0.5
 COORDINATES = 8
@@ -44,12 +44,6 @@ def whole_numbers(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     return rows.withColumn("length", F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)))
 
 
-def _in_blocks(rows: DataFrame, order: list[Column], bits: int, name: str, label: str) -> DataFrame:
-    """Neighbours in the given order share a number, at most 2**bits of them."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return staged(ordered.withColumn(name, F.shiftright(F.monotonically_increasing_id(), bits)), label)
-
-
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors as rows; shorter ones end in zeros."""
     lists = column.combine_chunks()
@@ -132,12 +126,17 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = SCALE)
     count once.  Other columns are not read.
     """
     rows = whole_numbers(vectors, scale)
-    buckets = _in_blocks(rows, [F.desc("length"), F.col("vec_id")], BUCKET_BITS, "bucket", "vector-buckets")
+    order = [F.desc("length"), F.col("vec_id")]
+    sorted_rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    buckets = staged(sorted_rows.withColumn("bucket", F.shiftright(F.monotonically_increasing_id(), BUCKET_BITS)),
+                     "vector-buckets")
     limits = staged(buckets.groupBy("bucket").agg(F.max("length").alias("longest")), "vector-bucket-lengths")
     first = limits.orderBy(F.desc("longest"), "bucket").limit(1).select("bucket")
 
-    queries = _in_blocks(buckets.filter(is_query).drop("bucket"), [F.col("vec_id")], QUERY_BITS, "block", "queries")
-    queries = queries.withColumn("least", F.lit(float("-inf")))
+    queries = buckets.filter(is_query).drop("bucket")
+    number = max(1, -(-queries.count() // QUERIES_PER_BLOCK))
+    queries = staged(queries.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(number)).alias("block"),
+                                    F.lit(float("-inf")).alias("least")), "queries")
     blocks = queries.select("block").distinct()
     start = _search(queries, buckets, blocks.join(first, F.lit(True)), k)
     least = start.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"),
