@@ -167,6 +167,41 @@ def property_fields(docs: DataFrame) -> DataFrame:
         "property", text_field(F.col("property")).alias("field"), "n_docs")
 
 
+# --- comparing documents with statements ---------------------------------------
+
+def repair_list(stored: DataFrame, stmt_docs: DataFrame) -> DataFrame:
+    """Distinct values that documents lack (``missing``) or hold without a
+    statement (``extra``): doc_id, property, value, fault.
+
+    A document without a graph may hold what any graph says about its subject.
+    """
+    stated = stmt_docs.select("doc_id", "uri", "property", "value").filter(F.col("value").isNotNull()).distinct()
+    held = stored.select("doc_id", "uri", "context", F.explode("props").alias("property", "values"))
+    held = held.select("doc_id", "uri", "context", "property", F.explode("values").alias("value"))
+    held = held.filter(F.col("value").isNotNull()).distinct()
+    key = ["doc_id", "property", "value"]
+    missing = stated.select(*key).distinct().join(held.select(*key), key, "left_anti")
+    extra = held.filter(F.col("context").isNotNull()).select(*key).join(stated.select(*key), key, "left_anti")
+    anywhere = ["uri", "property", "value"]
+    free = held.filter(F.col("context").isNull()).join(stated.select(*anywhere).distinct(), anywhere, "left_anti")
+    return missing.withColumn("fault", F.lit("missing")).unionByName(
+        extra.unionByName(free.select(*key)).withColumn("fault", F.lit("extra")))
+
+
+def audit(stored: DataFrame, repairs: DataFrame) -> DataFrame:
+    """Faults per document: missing and extra values of a repair list, and
+    values that the document's own text lacks."""
+    counts = repairs.groupBy("doc_id").agg(
+        F.count_if(F.col("fault") == "missing").alias("missing"), F.count_if(F.col("fault") == "extra").alias("extra"))
+    values = F.array_compact(F.flatten(F.transform(F.map_values("props"), lambda v: F.coalesce(v, _empty()))))
+    unsearchable = F.size(F.array_except(values, F.coalesce(F.col("text"), _empty())))
+    known = stored.select("doc_id", F.lit(True).alias("stored"), unsearchable.alias("unsearchable"))
+    joined = known.join(counts, "doc_id", "full_outer")
+    faults = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("missing", "extra", "unsearchable")]
+    return joined.select("doc_id", F.coalesce("stored", F.lit(False)).alias("stored"), *faults).filter(
+        "missing > 0 or extra > 0 or unsearchable > 0")
+
+
 # --- the document request log ------------------------------------------------
 
 OUTCOME_SCHEMA = "op_id bigint, op string, doc_id string, outcome string, version bigint"

@@ -61,6 +61,7 @@ def decode_quads(encoded: DataFrame, terms: DataFrame) -> DataFrame:
     Predicates and graphs are few; their dictionary slices are broadcast
     when a count proves them small, which also keeps a hot predicate from
     landing on one task.  A key missing from the dictionary fails the job.
+    Other columns stay, in front.
     """
     t = terms.select(F.col("id"), F.col("term"))
 
@@ -78,4 +79,5 @@ def decode_quads(encoded: DataFrame, terms: DataFrame) -> DataFrame:
     out = lookup(out, "g_id", "g", True)
     out = lookup(out, "s_id", "s", False)
     out = lookup(out, "o_id", "o", False)
-    return out.select(*[F.col(c).cast("string") for c in ("s", "p", "o", "g")])
+    others = [c for c in encoded.columns if c not in ENCODED_COLUMNS]
+    return out.select(*others, *[F.col(c).cast("string") for c in ("s", "p", "o", "g")])

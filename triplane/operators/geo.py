@@ -32,6 +32,16 @@ def geo_points(literals: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def document_points(docs: DataFrame, properties: list[str]) -> DataFrame:
+    """The distinct points that documents hold under the given predicates."""
+    values = docs.select("doc_id", "uri", "context", F.explode("props").alias("property", "values"))
+    values = values.filter(F.col("property").isin(properties)).withColumn("value", F.explode("values"))
+    # Adding zero makes a negative zero the same number as zero.
+    return values.withColumn("pt", G.point_struct(F.col("value"))).filter(F.col("pt").isNotNull()).select(
+        "doc_id", "uri", "context", "property", (F.col("pt.lon") + 0.0).alias("lon"),
+        (F.col("pt.lat") + 0.0).alias("lat")).distinct()
+
+
 def radius_requests(queries: DataFrame) -> DataFrame:
     """Radius requests with their radius in metres and their error, if any."""
     radius = queries.filter(F.col("relation").isNull())

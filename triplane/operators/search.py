@@ -87,6 +87,17 @@ def field_stats(docs: DataFrame, lengths: DataFrame) -> DataFrame:
     return catch_all.unionByName(prop)
 
 
+def token_stats(postings: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Documents and positions per (field, token), with the field's totals."""
+    per_token = postings.groupBy("field", "token", "doc_id").agg(F.sum(F.size("positions")).alias("n"))
+    per_token = per_token.groupBy("field", "token").agg(
+        F.count("*").alias("docs"), F.sum("n").cast("bigint").alias("occurrences"))
+    fields = lengths.filter("dl > 0").groupBy("field").agg(
+        F.count("*").alias("field_docs"), F.sum("dl").cast("bigint").alias("field_tokens"))
+    return per_token.join(fields, "field").select(
+        "field", "token", "docs", "occurrences", "field_docs", "field_tokens")
+
+
 class SearchIndex:
     """The document table with its postings, field lengths and corpus
     statistics: everything a query batch reads."""

@@ -179,6 +179,35 @@ def docs_clear(spark: SparkSession, folder: str) -> DataFrame:
 ALL_REQUESTS = ("merge", "put", "insert", "update", "delete", "clear_contexts")
 
 
+def changed_ids(old: DataFrame, new: DataFrame, touched: DataFrame) -> DataFrame:
+    """Ids (``doc_id``) of the touched documents that were created, deleted or
+    given other content; refused and idle requests leave none."""
+    ids = touched.select("doc_id").distinct()
+
+    def content(docs: DataFrame, name: str) -> DataFrame:
+        return docs.join(ids, "doc_id", "left_semi").select("doc_id", F.struct(
+            "uri", "context", "text", doc_ops.sorted_props(F.col("props")).alias("props")).alias(name))
+
+    both = content(old, "_old").join(content(new, "_new"), "doc_id", "full_outer")
+    return both.filter(~F.col("_old").eqNullSafe(F.col("_new"))).select("doc_id")
+
+
+def replay_log(spark: SparkSession, stored: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents after all requests of a log, and the ids of those it changed."""
+    replayed = stage(spark, doc_ops.apply_requests(stored, log, ALL_REQUESTS), "replayed")
+    docs = stage(spark, doc_ops.final_documents(replayed, stored), "documents")
+    return docs, stage(spark, changed_ids(stored, docs, replayed), "changed")
+
+
+def docs_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that disagree with the statements of the line set.  The
+    missing and extra values are written as a repair list, then counted."""
+    literals = quad_ops.filter_literals(quad_ops.line_set(read_input(spark, folder, "nt_lines")))
+    stored = _stored(spark, folder)
+    repairs = stage(spark, doc_ops.repair_list(stored, quad_ops.statement_documents(literals)), "repairs")
+    return doc_ops.audit(stored, repairs)
+
+
 def replay_requests(spark: SparkSession, folder: str, kinds: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
     """Replay requests, stage the result once, publish the documents and
     return (documents, outcomes)."""

@@ -7,10 +7,34 @@ from pyspark.sql import functions as F
 
 from triplane.functions import geo as G
 from triplane.operators import geo, quads
+from triplane.plans import docs as doc_plans
+from triplane.plans import snapshots
 from triplane.session import scratch_path
 from triplane.sources.tables import read_input
 
 
+# Predicates whose values are places.
+PLACE_PROPERTIES = ["http://vocab.example.org/kg#location", "http://vocab.example.org/kg#entrance"]
+
+
+def refresh_points(spark: SparkSession, store: str, log: DataFrame, properties: list[str]) -> None:
+    """Apply a request log to the documents of a store and replace the points
+    of the documents it changed; both tables are published together."""
+    docs, changed = doc_plans.replay_log(spark, snapshots.latest_table(spark, store, "docs"), log)
+    kept = snapshots.latest_table(spark, store, "points").join(changed, "doc_id", "left_anti")
+    added = geo.document_points(docs.join(changed, "doc_id", "left_semi"), properties)
+    snapshots.publish_tables(spark, store, {"docs": docs, "points": kept.unionByName(added)})
+
+
+def geo_points_refresh(spark: SparkSession, folder: str, properties: list[str] = PLACE_PROPERTIES) -> DataFrame:
+    """The point table of ``place_docs`` after the requests of ``place_ops``."""
+    store = scratch_path(spark, "places")
+    docs = read_input(spark, folder, "place_docs")
+    snapshots.publish_tables(spark, store, {"docs": docs, "points": geo.document_points(docs, properties)})
+    refresh_points(spark, store, read_input(spark, folder, "place_ops"), properties)
+    return snapshots.latest_table(spark, store, "points")
+
+
 def points(spark: SparkSession, folder: str) -> DataFrame:
     """The point table of the line set, staged once per job."""
     literals = quads.filter_literals(quads.line_set(read_input(spark, folder, "nt_lines")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from triplane.operators import ranking, search
 from triplane.plans import docs as doc_plans
+from triplane.plans import snapshots
 from triplane.session import scratch_path
 from triplane.sources.tables import read_input
 
@@ -56,12 +57,51 @@ def refresh_postings(old_postings: DataFrame, new_docs: DataFrame, touched: Data
     return kept.select(*columns).unionByName(added.select(*columns))
 
 
+def publish_index(spark: SparkSession, store: str, docs: DataFrame, postings: DataFrame, lengths: DataFrame) -> None:
+    """Publish documents, postings, field lengths and statistics together."""
+    snapshots.publish_tables(spark, store, {
+        "docs": docs, "postings": postings, "field_lengths": lengths,
+        "field_stats": search.field_stats(docs, lengths), "token_stats": search.token_stats(postings, lengths)})
+
+
+def create_index(spark: SparkSession, store: str, docs: DataFrame) -> None:
+    """Publish a document table with its search index in a new store."""
+    postings = doc_plans.stage(spark, search.text_postings(docs), "postings")
+    publish_index(spark, store, docs, postings, search.field_lengths(postings))
+
+
+def published_index(spark: SparkSession, store: str) -> search.SearchIndex:
+    """The stored index, ready to be searched."""
+    return search.SearchIndex(*[snapshots.latest_table(spark, store, name)
+                                for name in ("docs", "postings", "field_lengths", "field_stats")])
+
+
+def refresh_index(spark: SparkSession, store: str, log: DataFrame) -> None:
+    """Apply a request log to the documents of a store; only the documents it
+    changed are analysed again."""
+    index = published_index(spark, store)
+    docs, changed = doc_plans.replay_log(spark, index.docs, log)
+    added = doc_plans.stage(spark, search.text_postings(docs.join(changed, "doc_id", "left_semi")), "postings")
+    postings = index.postings.join(changed, "doc_id", "left_anti").unionByName(added)
+    lengths = index.lengths.join(changed, "doc_id", "left_anti").unionByName(search.field_lengths(added))
+    publish_index(spark, store, docs, postings, lengths)
+
+
+def search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Token statistics of the index of ``stored_docs``, kept current through ``doc_ops``."""
+    store = scratch_path(spark, "search")
+    create_index(spark, store, read_input(spark, folder, "stored_docs"))
+    refresh_index(spark, store, read_input(spark, folder, "doc_ops"))
+    return snapshots.latest_table(spark, store, "token_stats")
+
+
 def text_postings_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Postings after applying the request log, touching changed documents only."""
-    old = stage_index(spark, read_input(spark, folder, "stored_docs"))
-    new_docs, outcomes = doc_plans.replay_requests(spark, folder, doc_plans.ALL_REQUESTS)
+    stored = read_input(spark, folder, "stored_docs")
+    old = stage_index(spark, stored)
+    new_docs, changed = doc_plans.replay_log(spark, stored, read_input(spark, folder, "doc_ops"))
     out = scratch_path(spark, "postings_refreshed")
-    refresh_postings(old.postings, new_docs, outcomes.select("doc_id")).write.parquet(out)
+    refresh_postings(old.postings, new_docs, changed).write.parquet(out)
     return spark.read.parquet(out)
 
 

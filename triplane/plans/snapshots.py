@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 PUBLISHED = "_published"
 BASES = "_bases"
@@ -73,6 +73,19 @@ def publish_base(spark: SparkSession, store: str, load: int) -> None:
     publish(spark, store, load)
 
 
+def publish_tables(spark: SparkSession, store: str, tables: dict[str, DataFrame]) -> None:
+    """Write whole tables as one new load and make them visible together."""
+    load = next_load(spark, store)
+    for name, frame in tables.items():
+        frame.write.parquet(f"{store}/{name}/load={load}")
+    publish_base(spark, store, load)
+
+
+def latest_table(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """A table as last published by :func:`publish_tables`."""
+    return spark.read.parquet(f"{store}/{name}/load={base_loads(spark, store)[-1]}")
+
+
 def base_loads(spark: SparkSession, store: str) -> list[int]:
     names = list_names(spark, f"{store}/{BASES}")
     return sorted(int(m.group(1)) for n in names if (m := re.fullmatch(r"load=(\d+)", n)))

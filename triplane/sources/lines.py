@@ -38,7 +38,7 @@ def read_text_lines(spark, paths: list[str] | str) -> DataFrame:
     offsets, and a row's number is its split's offset plus its position in
     the split.
     """
-    raw = (spark.read.text(paths)
+    raw = (spark.read.text(paths, lineSep="\n")
            .select(F.col("_metadata.file_path").alias("path"),
                    F.col("_metadata.file_block_start").alias("_start"),
                    F.monotonically_increasing_id().alias("_rid"),
