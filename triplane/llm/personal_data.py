@@ -6,11 +6,12 @@ further, overlapping candidates.  Boosted trees judge each candidate by its
 format and the words before it, and those above a calibrated threshold are
 added where no base span lies.
 
-The trees learn from the text itself: a candidate that also passes the strict
-check of its kind is a positive example, one that does not is a negative.
-What the strict check looks at (leading plus, check digit, range) is hidden
-from the trees, so they generalise to other spellings.  All steps are
-DataFrame operations; a text never leaves its row.
+The trees learn from the text itself.  Positive examples are base spans
+rewritten in the looser spellings, each in its own context.  Negative examples
+are candidates that can't be personal data in any spelling, for example by
+their check digit or number of digits.  What these checks look at is hidden from
+the trees, so they judge spelling and context alone; a candidate that fails its
+check is never added.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -41,6 +42,19 @@ LOOSE = {
     "card": r"(?<![0-9])[0-9]{4}[ ./-]?[0-9]{4}[ ./-]?[0-9]{4}[ ./-]?[0-9]{1,4}(?![0-9])",
     "phone": r"(?<![\w.])(?:\+|00)?[(]?[0-9]{2,4}[)]?(?:[ ./-]{1,2}[(]?[0-9]{2,5}[)]?){2,4}(?![\w])",
 }
+# How strict spans are respelled as examples: replacements, one after the other.
+RESPELLED = {
+    "email": [[("@", at), (r"\.(?=[^@]*$)" if at == "@" else r"\.(?=[A-Za-z0-9-]+$)", dot)]
+              for at in ("@", " @ ", "(at)", " (at) ", "[at]", " [at] ") for dot in (".", "(dot)", " (dot) ", " [dot] ")
+              if (at, dot) != ("@", ".")],
+    "card": [[("[^0-9]", ""), ("([0-9]{4})(?=[0-9])", f"$1{mark}")] for mark in ("", " ", "-", ".", "/")],
+    "phone": [[(start, new), ("[ ().-]+", mark)] if mark else [(start, new)]
+              for start, new in ((r"^\+", "00"), (r"^\+", ""), (r"^\+[0-9]{1,3}[ .-]*", ""),
+                                 (r"^\+[0-9]{1,3}[ .-]+(?=[0-9])", "0"))
+              for mark in ("", " ", "-", ".", "/")],
+}
+_DATE = (r"(?<![0-9])(?:(?:19|20)[0-9]{2}[./-][0-9]{1,2}[./-][0-9]{1,2}"
+         r"|[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2})(?![0-9])")
 _CUES = {"email": r"(?i)e-?mail|contact|write|@", "card": r"(?i)card|visa|master|credit|pay",
          "phone": r"(?i)phone|tel|call|mobile|fax|contact"}
 _CONTEXT = 24
@@ -82,6 +96,27 @@ def _valid(kind: str, match: Column) -> Column:
     return F.length(_digits(match)).between(9, 15) if kind == "phone" else F.lit(True)
 
 
+def _possible(kind: Column, match: Column) -> Column:
+    """Whether a candidate can be personal data of its kind in some spelling."""
+    digits = _digits(match)
+    card = F.length(digits).between(12, 19) & F.call_function("luhn_check", digits)
+    phone = F.length(digits).between(9, 15) & ~F.regexp_like(match, F.lit(_DATE))
+    # A blank beside a plain full stop parts sentences; the last part of a host name has letters only.
+    email = F.regexp_like(match, F.lit("[A-Za-z]{2}$")) & ~F.regexp_like(match, F.lit(r" \.|\. |[0-9_][A-Za-z]*$"))
+    return F.when(kind == KINDS.index("card"), card).when(kind == KINDS.index("phone"), phone).otherwise(email)
+
+
+def _respelled(span: Column) -> Column:
+    """A base span in the looser spellings of its kind that the generators find."""
+    found = F.array().cast("array<string>")
+    for kind, spellings in RESPELLED.items():
+        written = [reduce(lambda text, step: F.regexp_replace(text, *step), steps, span["match"])
+                   for steps in spellings]
+        loose = F.filter(F.array_distinct(F.array(*written)), lambda w: F.regexp_substr(w, F.lit(LOOSE[kind])) == w)
+        found = F.when(span["kind"] == KINDS.index(kind), loose).otherwise(found)
+    return found
+
+
 def _spans(text: Column, patterns: dict[str, str], strict: bool) -> Column:
     """All matches of some kinds, each with the number of its kind."""
     kinds = []
@@ -95,16 +130,19 @@ def _spans(text: Column, patterns: dict[str, str], strict: bool) -> Column:
     return F.array_sort(F.concat(*kinds))
 
 
-def _features(candidate: Column, text: Column) -> Column:
-    """Format and context of a candidate as numbers."""
-    match, start = candidate["match"], candidate["start"]
-    before = F.substring(text, F.greatest(start - _CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(_CONTEXT)))
-    kind = candidate["kind"]
+def _before(candidate: Column, text: Column) -> Column:
+    start = candidate["start"]
+    return F.substring(text, F.greatest(start - _CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(_CONTEXT)))
+
+
+def _features(kind: Column, match: Column, before: Column) -> Column:
+    """Spelling and context of a candidate as numbers."""
     cue = reduce(lambda rest, k: F.when(kind == KINDS.index(k), F.regexp_like(before, F.lit(_CUES[k]))).otherwise(rest),
                  _CUES, F.lit(False))
-    numbers = [kind, F.length(match), F.length(_digits(match)), F.length(F.regexp_replace(match, "[^ ]", "")),
-               F.length(F.regexp_replace(match, "[^.]", "")), F.length(F.regexp_replace(match, "[^()-]", "")),
-               F.length(F.regexp_replace(match, "[^A-Za-z]", "")), F.length(F.regexp_substr(match, F.lit("[0-9]+$"))),
+    numbers = [kind, F.length(F.regexp_replace(match, "[^ ]", "")), F.length(F.regexp_replace(match, "[^.]", "")),
+               F.length(F.regexp_replace(match, "[^()-]", "")),
+               F.length(F.regexp_substr(match, F.lit("^[^0-9]*[0-9]+"))),
+               F.length(F.regexp_substr(match, F.lit("[0-9]+$"))), F.regexp_like(match, F.lit(r"^[(+]?0")),
                cue, F.regexp_like(before, F.lit("[0-9][^A-Za-z]*$"))]
     return F.array(*[F.coalesce(n.cast("double"), F.lit(0.0)) for n in numbers])
 
@@ -152,10 +190,18 @@ def train(documents: DataFrame, examples: int = EXAMPLES, precision: float = PRE
     from which on at least ``precision`` of these are positive.  Without both
     positive and negative examples nothing is ever added to the base spans.
     """
-    found = _candidates(documents).select("text", "base", F.explode("loose").alias("c")).select(
-        _features(F.col("c"), F.col("text")).alias("features"), F.col("c.kind").alias("kind"),
-        F.exists("base", lambda b: _overlaps(b, F.col("c")) & (b["kind"] == F.col("c")["kind"])).cast("double")
-        .alias("label"), F.xxhash64("text", "c").alias("key"))
+    wrong = F.filter("loose", lambda c: ~_possible(c["kind"], c["match"])
+                     & ~F.exists("base", lambda b: _overlaps(b, c)))
+    spans = F.concat(F.transform("base", lambda b: F.struct(b.alias("span"), F.lit(1.0).alias("label"))),
+                     F.transform(wrong, lambda c: F.struct(c.alias("span"), F.lit(0.0).alias("label"))))
+    found = _candidates(documents).select("text", F.explode(spans).alias("e")).select(
+        "e.label", "e.span", _before(F.col("e.span"), F.col("text")).alias("before"),
+        F.xxhash64("text", "e").alias("key"))
+    # All spellings of a span share its key, so none is held back while others are learned.
+    match = F.when(F.col("label") == 1, _respelled(F.col("span"))).otherwise(F.array("span.match"))
+    found = found.select("label", "before", "key", F.col("span.kind").alias("kind"), F.explode(match).alias("match"))
+    features = _features(F.col("kind"), F.col("match"), F.col("before"))
+    found = found.select("label", "key", "kind", features.alias("features"))
     found = staged(found, "personal-data-examples")
     total = found.count()
     chosen = found.filter(F.pmod("key", F.lit(1_000_003)) < 1_000_003 * min(1.0, examples / max(1, total)))
@@ -192,11 +238,14 @@ def find_personal_data(documents: DataFrame, judge: Judge) -> DataFrame:
     """
     rows = _candidates(documents)
     if judge.trees:
-        scored = F.transform("loose", lambda c: F.struct(
-            judge.score(_features(c, F.col("text"))).alias("score"), c["start"].alias("start"),
+        # Most candidates end here, before they are scored.
+        possible = F.filter("loose", lambda c: ~F.exists("base", lambda b: _overlaps(b, c))
+                            & _possible(c["kind"], c["match"]))
+        scored = F.transform(possible, lambda c: F.struct(
+            judge.score(_features(c["kind"], c["match"], _before(c, F.col("text")))).alias("score"),
+            c["start"].alias("start"),
             c["kind"].alias("kind"), c["end"].alias("end")))
-        free = F.filter(scored, lambda c: judge.accepts(c["kind"], c["score"])
-                        & ~F.exists("base", lambda b: _overlaps(b, c)))
+        free = F.filter(scored, lambda c: judge.accepts(c["kind"], c["score"]))
         rows = rows.withColumn("free", free)
         # Of overlapping additions the one with the highest score stays.
         best = F.filter("free", lambda c: ~F.exists("free", lambda o: _overlaps(o, c) & (
