@@ -5,6 +5,8 @@ punctuation, version numbers set apart.  Normalised sentences that are known
 from licences map to identifiers, and the sequence of identifiers in a text
 is matched against rules, each an ordered run of identifiers that stands for
 one licence.  Longer rules go first and use up the sentences they match.
+Short grants ("this project is licensed under ...") are known by the name of
+their licence, whatever their opening.  Comment marks at line starts are ignored.
 """
 
 from __future__ import annotations
@@ -53,7 +55,43 @@ SENTENCES = {
     "cc-by-nd": "licensed under cc by nd <v>",
     "public-domain": "this work is dedicated to the public domain",
     "all-rights": "all rights reserved",
+    "isc-permission": "permission to use copy modify and or distribute this software for any purpose with or without fee "
+                      "is hereby granted provided that the above copyright notice and this permission notice appear in "
+                      "all copies",
+    "isc-permission-and": "permission to use copy modify and distribute this software for any purpose with or without "
+                          "fee is hereby granted provided that the above copyright notice and this permission notice "
+                          "appear in all copies",
+    "0bsd-permission": "permission to use copy modify and or distribute this software for any purpose with or without "
+                       "fee is hereby granted",
+    "boost-permission": "permission is hereby granted free of charge to any person or organization obtaining a copy of "
+                        "the software and accompanying documentation covered by this license the software to use "
+                        "reproduce display distribute execute and transmit the software and to prepare derivative works "
+                        "of the software and to permit third parties to whom the software is furnished to do so all "
+                        "subject to the following",
+    "unlicense": "this is free and unencumbered software released into the public domain",
+    "cc0-dedication": "to the extent possible under law the author s have dedicated all copyright and related and "
+                      "neighboring rights to this software to the public domain worldwide",
+} | {f"{short}-redistribute": "you can redistribute it and or modify it under the terms of the gnu "
+     f"{kind} general public license as published by the free software foundation either version <v> of the license or "
+     "at your option any later version" for short, kind in (("lgpl", "lesser"), ("lgpl-library", "library"), ("agpl", "affero"))}
+
+# Names of licences as grants give them, without "version", "license" and the like at their end.
+NAMES = {
+    "mit": "MIT", "expat": "MIT", "isc": "ISC", "unlicense": "Unlicense", "zlib": "Zlib",
+    "apache <v>": "Apache-{v}", "apache license <v>": "Apache-{v}", "apache software license <v>": "Apache-{v}",
+    "bsd <v> clause": "BSD-{v}-Clause", "<v> clause bsd": "BSD-{v}-Clause",
+    "mozilla public license <v>": "MPL-{v}", "mpl <v>": "MPL-{v}",
+    "eclipse public license <v>": "EPL-{v}", "epl <v>": "EPL-{v}", "boost software license <v>": "BSL-{v}",
+    "cc0 <v>": "CC0-{v}", "cc0 <v> universal": "CC0-{v}", "creative commons zero <v> universal": "CC0-{v}",
 }
+for _short, _long in (("GPL", "general"), ("LGPL", "lesser general"), ("AGPL", "affero general")):
+    for _name in (f"gnu {_long} public license <v>", f"{_short.lower()} <v>", f"gnu {_short.lower()} <v>"):
+        NAMES |= {_name: f"{_short}-{{v}}", f"{_name} or later": f"{_short}-{{v}}-or-later",
+                  f"{_name} or any later version": f"{_short}-{{v}}-or-later", f"{_name} only": f"{_short}-{{v}}"}
+for _short, _long in (("", ""), ("-SA", " sharealike"), ("-NC", " noncommercial"), ("-ND", " noderivatives"),
+                      ("-NC-SA", " noncommercial sharealike"), ("-NC-ND", " noncommercial noderivatives")):
+    for _name in (f"creative commons attribution{_long} <v>", f"cc by{_short.lower().replace('-', ' ')} <v>"):
+        NAMES[_name] = f"CC-BY{_short}-{{v}}"
 
 # Licences by the ordered sentences that state them; {v} takes the version found.
 RULES = [
@@ -74,15 +112,37 @@ RULES = [
     ("CC-BY-ND-{v}", ("cc-by-nd",)),
     ("public-domain", ("public-domain",)),
     ("all-rights-reserved", ("all-rights",)),
+    ("ISC", ("isc-permission",)),
+    ("ISC", ("isc-permission-and",)),
+    ("0BSD", ("0bsd-permission",)),
+    ("BSL-1.0", ("boost-permission",)),
+    ("Unlicense", ("unlicense",)),
+    ("CC0-1.0", ("cc0-dedication",)),
+    ("LGPL-{v}-or-later", ("lgpl-redistribute",)),
+    ("LGPL-{v}-or-later", ("lgpl-library-redistribute",)),
+    ("AGPL-{v}-or-later", ("agpl-redistribute",)),
+    *((licence, (f"grant {name}",)) for name, licence in NAMES.items()),
+    *((licence, (f"grant {name}", "apache-compliance", "apache-copy", "apache-as-is"))
+      for name, licence in NAMES.items() if name.startswith("apache")),
 ]
 
 # A sentence ends at a full stop, colon or semicolon before a blank, at an empty line, or before a list mark.
-_END = re.compile(r"[.:;!?]+(?=\s|$)|\n\s*\n|\n\s*(?=[*\-]\s|\(?\d+[.)]\s)")
+_END = re.compile(r"(?<!\bv)[.:;!?]+(?=\s|$)|\n\s*\n|\n\s*(?=[*\-]\s|\(?\d+[.)]\s)")
 _VERSION = re.compile(r"\bv?(\d+(?:\.\d+)*)\b")
+_GRANT = re.compile(
+    r"(?:(?:this|the|all) (?:[^\W\d]+ ){1,6}?(?:is|are) )?(?:(?:made )?available|licensed|released|distributed|published|"
+    r"provided|subject) (?:under|to) (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?(.+)")
+_TAIL = re.compile(r" (?:see|which|the license|you may|https?|as published by|copy at|accompanying file)\b.*")
+_SUFFIX = re.compile(r"(?: (?:international|unported|public domain dedication|licen[sc]e))+$")
+_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+_STAR = re.compile(r"^[ \t]*(?:/\*+|\*+/?)(?=\s|$)", re.M)
+_MARK = re.compile(r"^[ \t]*(?://+|#+|;+|%+|<!--)(?=\s|$)", re.M)
+# No known sentence is longer than this, even with comment marks.
+_LONGEST = 1_500
 _PLAIN = re.compile(r"[^\w<>]+")
 _LIST_MARK = re.compile(r"^(?:\d+|<v>|[a-z]) (?=redistrib|neither)")
 # Words of which every known sentence has one; texts without any are not cut up.
-_CUE = r"(?i)licen[sc]e|permission|redistribut|public\s+domain|rights\s+reserved|endorse"
+_CUE = r"(?i)licen[sc]e|permission|redistribut|public[\s*#/;%]+domain|rights[\s*#/;%]+reserved|endorse"
 
 
 def normalised(sentence: str) -> tuple[str, str | None]:
@@ -92,24 +152,51 @@ def normalised(sentence: str) -> tuple[str, str | None]:
     return _LIST_MARK.sub("", plain), version and version[1]
 
 
+_KNOWN = {plain: name for name, plain in SENTENCES.items()}
+
+
+def _known(sentence: str) -> tuple[str, str | None] | None:
+    """The identifier and version of a known sentence or grant."""
+    plain, version = normalised(sentence)
+    if plain in _KNOWN:
+        return _KNOWN[plain], version
+    grant = _GRANT.fullmatch(plain)
+    if not grant:
+        return None
+    name = _TAIL.sub("", re.sub(r"\b(?:version|v) <v>", "<v>", grant[1]))
+    for name in (name, _SUFFIX.sub("", name)):
+        if name in NAMES:
+            return f"grant {name}", version
+    return None
+
+
+def _without_marks(text: str) -> str:
+    """The text with blanks for the comment marks at line starts."""
+    def blank(mark: re.Match) -> str:
+        return " " * len(mark[0])
+
+    return _MARK.sub(blank, _COMMENT.sub(lambda comment: _STAR.sub(blank, comment[0]), text))
+
+
 def sentence_marks(text: str) -> list[tuple[str, str | None, int, int]]:
     """(identifier, version, start, end) of each known sentence in the text.
 
     A sentence also counts if a line break stands where its end should be, or
     if known words open a line after other text."""
     found, at = [], 0
-    known = {plain: name for name, plain in SENTENCES.items()}
+    text = _without_marks(text)
     for end in [*(m for m in _END.finditer(text)), None]:
         stop = end.start() if end else len(text)
-        whole = normalised(text[at:stop])
-        if whole[0] in known:
-            found.append((known[whole[0]], whole[1], at, stop))
+        if stop - at <= _LONGEST and (whole := _known(text[at:stop])):
+            found.append((*whole, at, stop))
         elif "\n" in text[at:stop]:
             place = at
             for line in text[at:stop].split("\n"):
-                part = normalised(line)
-                if part[0] in known:
-                    found.append((known[part[0]], part[1], place, place + len(line)))
+                if part := _known(line):
+                    found.append((*part, place, place + len(line)))
+                elif at < place and stop - place <= _LONGEST and (rest := _known(text[place:stop])):
+                    found.append((*rest, place, stop))
+                    break
                 place += len(line) + 1
         at = end.end() if end else stop
     return found
