@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triplane.llm.common import staged
+
 # Permitted sequence lengths in tokens, and what a sequence costs besides its tokens.
 CAPACITIES = (2_048, 4_096, 8_192, 16_384)
 SEQUENCE_OVERHEAD = 64
@@ -79,14 +81,16 @@ def pack(documents: DataFrame, tokens: Column | None = None, capacities: tuple[i
     if tokens is None:
         tokens = byte_tokens(F.coalesce(F.col("text"), F.lit("")))
     sized = documents.select(F.col("doc_id").cast("long"), tokens.cast("long").alias("tokens")).filter("tokens > 0")
-    pieces = sized.select("doc_id", "tokens", F.explode(F.sequence(
+    # Written once, so that a repeated task finds the same numbers.
+    sized = staged(sized.withColumn("number", F.monotonically_increasing_id()), "packing-lengths")
+    pieces = sized.select("number", "doc_id", "tokens", F.explode(F.sequence(
         F.lit(0).cast("long"), F.floor((F.col("tokens") - 1) / largest))).alias("piece"))
-    pieces = pieces.select("doc_id", "piece", (F.col("piece") * largest).alias("start"), F.least(
+    pieces = pieces.select("number", "doc_id", "piece", (F.col("piece") * largest).alias("start"), F.least(
         F.lit(largest).cast("long"), F.col("tokens") - F.col("piece") * largest).alias("length"))
     total = sized.agg(F.sum(F.ceil(F.col("tokens") / largest))).first()[0] or 0
     groups = max(1, -(-total // pieces_per_group))
-    # A random part in the key spreads repeated rows too; it only moves a piece to another group.
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups)))
+    # Rows have numbers of their own, so repeated ones spread too.
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("number", "piece"), F.lit(groups))).drop("number")
 
     def pack_group(table: pa.Table) -> pa.Table:
         order = table.sort_by([("doc_id", "ascending"), ("piece", "ascending"), ("length", "ascending")])
