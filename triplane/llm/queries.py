@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from triplane.llm import (
     decontamination,
+    divergence,
     language,
     license_scan,
     lines,
@@ -83,3 +84,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     apart = held_out(F.col("doc_id"))
     network = toxicity.train(documents, read_input(spark, folder, "labels"), ~apart)
     return toxicity.score_documents(documents, network).select("doc_id", apart.alias("held_out"), "score", "predicted")
+
+
+def divergence_of_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms they overuse."""
+    return divergence.source_divergence(read_input(spark, folder, "documents"))
