@@ -1,0 +1,13 @@
+import pytest
+
+from rows import ODD, documents
+
+
+@pytest.fixture(scope="module")
+def odd(spark):
+    return documents(spark, ODD)
+
+
+@pytest.fixture(scope="module")
+def none(spark):
+    return documents(spark, [])

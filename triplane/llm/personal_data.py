@@ -23,7 +23,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplane.llm.common import staged
+from triplane.llm.common import match_places, staged
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -64,24 +64,6 @@ EXAMPLES = 20_000
 PRECISION = 0.95
 
 
-def _places(text: Column, pattern: str) -> Column:
-    """Start, end and text of every match, in code points."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
-    empty = F.expr("cast(array() as array<struct<start: int, end: int, match: string>>)")
-
-    def add(acc: Column, x: Column) -> Column:
-        start = acc["at"] + x["gap"]
-        end = start + F.length(x["match"])
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), x["match"].alias("match")))).alias("spans"))
-
-    paired = F.zip_with(found, F.slice(gaps, 1, F.size(found)),
-                        lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
-    spans = F.aggregate(paired, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda acc: acc["spans"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(empty)
-
-
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
@@ -121,7 +103,7 @@ def _spans(text: Column, patterns: dict[str, str], strict: bool) -> Column:
     """All matches of some kinds, each with the number of its kind."""
     kinds = []
     for kind, pattern in patterns.items():
-        places = _places(text, pattern)
+        places = match_places(text, pattern)
         if strict:
             places = F.filter(places, lambda s: _valid(kind, s["match"]))
         kinds.append(F.transform(places, lambda s: F.struct(

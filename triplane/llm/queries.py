@@ -5,6 +5,8 @@ Every function takes ``(spark, folder)`` and reads ``<folder>/<table>.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,10 @@ from triplane.llm import (
     lines,
     packing,
     personal_data,
+    secret_scan,
     sharding,
     simhash,
+    token_alignment,
     toxicity,
     vector_search,
 )
@@ -89,3 +93,15 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def divergence_of_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language lie apart, and the terms they overuse."""
     return divergence.source_divergence(read_input(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets found in every document."""
+    return secret_scan.find_secrets(read_input(spark, folder, "documents"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public vocabularies match in every document.
+    Their files are read from ``tokenizers``, by default ``$TOKENIZER_DIR``."""
+    both = token_alignment.Tokenizers(tokenizers or os.environ["TOKENIZER_DIR"])
+    return token_alignment.align_tokens(read_input(spark, folder, "documents"), both)
