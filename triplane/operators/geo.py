@@ -1,16 +1,14 @@
 """Geographic search over points taken from WKT literals.
 
-Radius requests meet points through an equi-join on (property, 1-degree
-latitude band): each request is expanded to the bands its circle can reach
-(at most 181), that small table is broadcast, and each point probes only the
-requests of its own band.  Exact haversine distance then decides.  Shape
-requests join points on property, and each document's points are tested
-against the polygon's outer ring.
+Requests meet points in the cells of a longitude-latitude grid.  The grid has
+several sizes, and each request covers a few cells of the size that fits it, also
+across the antimeridian and around the poles.  Exact distance, or the exact test
+against the polygon, then decides for the points in these cells alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplane.functions import geo as G
@@ -52,27 +50,34 @@ def radius_requests(queries: DataFrame) -> DataFrame:
                          error.alias("error"))
 
 
+def in_cells(points: DataFrame, requests: DataFrame, box: Column) -> DataFrame:
+    """Points joined with the requests whose ``box`` shares a cell with them.
+    The request's columns must be named apart from those of the points."""
+    extent = F.greatest(F.col("box.north") - F.col("box.south"), F.col("extent"))
+    sized = requests.withColumn("box", box).withColumn("size", G.fitting_size(extent))
+    covered = sized.select("*", F.explode(G.box_cells(F.col("size"), F.col("box"))).alias("cell")).drop("box", "extent")
+    # A point is placed in the grids that requests for its property use.
+    used = sized.select("wanted", F.col("size").alias("grid")).distinct()
+    placed = points.join(used, points["property"] == used["wanted"]).drop("wanted").withColumn(
+        "at", G.cell(F.col("grid"), F.col("lon"), F.col("lat")))
+    pairs = placed.join(covered, (F.col("property") == F.col("wanted")) & (F.col("at") == F.col("cell")))
+    return pairs.filter("within_context is null or context = within_context")
+
+
 def within_distance(points: DataFrame, queries: DataFrame) -> DataFrame:
     """(query_id, doc_id, distance_m, distance) for documents whose nearest
     point of the request's property lies within its radius (boundary
     included), honouring the request's graph restriction."""
-    reqs = radius_requests(queries).filter(
+    asked = radius_requests(queries).filter(
         F.col("error").isNull() & F.col("radius_m").isNotNull() & F.col("lon").isNotNull() & F.col("lat").isNotNull())
-    bands = (reqs.select(
-        "query_id", F.col("property").alias("_prop"), F.col("lon").alias("_lon"), F.col("lat").alias("_lat"),
-        "radius_m", "factor", F.col("context").alias("_ctx"),
-        F.explode(G.lat_bands(F.col("lat"), F.col("radius_m"))).alias("_band")))
-    pts = points.select("doc_id", "context", "property", "lon", "lat", G.lat_band(F.col("lat")).alias("_band"))
-    # A point exactly on 90 degrees falls in band 90; bands run to 90 inclusive.
-    pairs = pts.join(bands, (pts["property"] == bands["_prop"]) & (pts["_band"] == bands["_band"]))
-    pairs = pairs.filter(F.col("_ctx").isNull() | (F.col("context") == F.col("_ctx")))
-    dist = G.haversine_m(F.col("_lon"), F.col("_lat"), F.col("lon"), F.col("lat"))
-    near = pairs.select("query_id", "doc_id", "radius_m", "factor", dist.alias("d"))
-    nearest = near.groupBy("query_id", "doc_id").agg(
-        F.min("d").alias("distance_m"), F.first("radius_m").alias("radius_m"), F.first("factor").alias("factor"))
-    hits = nearest.filter(F.col("distance_m") <= F.col("radius_m"))
-    return hits.select("query_id", "doc_id", "distance_m", "radius_m",
-                       (F.col("distance_m") / F.col("factor")).alias("distance"))
+    asked = asked.select("query_id", F.col("property").alias("wanted"), F.col("lon").alias("lon0"), F.col("lat").alias("lat0"),
+                         "radius_m", "factor", F.col("context").alias("within_context"), F.lit(0.0).alias("extent"))
+    pairs = in_cells(points, asked, G.circle_box(F.col("lon0"), F.col("lat0"), F.col("radius_m")))
+    dist = G.haversine_m(F.col("lon0"), F.col("lat0"), F.col("lon"), F.col("lat"))
+    near = pairs.select("query_id", "doc_id", "radius_m", "factor", dist.alias("d")).filter("d <= radius_m")
+    return near.groupBy("query_id", "doc_id").agg(
+        F.min("d").alias("distance_m"), F.first("radius_m").alias("radius_m"), F.first("factor").alias("factor")).select(
+        "query_id", "doc_id", "distance_m", "radius_m", (F.col("distance_m") / F.col("factor")).alias("distance"))
 
 
 def decay_score(distance_m, radius_m):
@@ -84,7 +89,7 @@ def decay_rank(hits: DataFrame, queries: DataFrame) -> DataFrame:
     """Rank radius hits by linear decay (1 at the centre, 0.5 at the radius),
     then doc_id; keep ranks up to max_docs when it is positive."""
     scored = hits.withColumn("score", decay_score(F.col("distance_m"), F.col("radius_m")))
-    caps = (queries.select("query_id", "max_docs"))
+    caps = queries.select("query_id", "max_docs")
     order = [F.desc(ranking.round_significant(F.col("score"))), F.col("doc_id")]
     return ranking.top_k(scored.join(caps, "query_id"), "query_id", order, F.col("max_docs"))
 
@@ -92,29 +97,38 @@ def decay_rank(hits: DataFrame, queries: DataFrame) -> DataFrame:
 def shape_requests(queries: DataFrame) -> DataFrame:
     shapes = queries.filter(F.col("relation").isNotNull())
     error = (F.when(~F.col("relation").isin(*RELATIONS), F.lit("unknown relation"))
-             .when(G.polygon_ring(F.col("shape_wkt")).isNull(), F.lit("invalid shape")))
+             .when(G.polygon_edges(F.col("shape_wkt")).isNull(), F.lit("invalid shape")))
     return shapes.select("*", error.alias("error"))
 
 
-def relation_hits(points: DataFrame, queries: DataFrame) -> DataFrame:
-    """(query_id, doc_id) of documents satisfying each shape request."""
-    reqs = (shape_requests(queries).filter(F.col("error").isNull()).select(
-        "query_id", F.col("property").alias("_prop"), F.col("context").alias("_ctx"), "relation",
-        G.polygon_ring(F.col("shape_wkt")).alias("ring")))
-    pairs = points.join(reqs, points["property"] == reqs["_prop"])
-    pairs = pairs.filter(F.col("_ctx").isNull() | (F.col("context") == F.col("_ctx")))
-    ring, x, y = F.col("ring"), F.col("lon"), F.col("lat")
-    tested = pairs.select("query_id", "doc_id", "relation",
-                          G.inside_ring(ring, x, y).alias("inside"), G.on_ring(ring, x, y).alias("on"))
-    per_doc = tested.groupBy("query_id", "doc_id", "relation").agg(
-        F.max(F.col("inside") | F.col("on")).alias("touches"),
-        F.min(F.col("inside")).alias("all_inside"),
-        F.min(F.col("inside") | F.col("on")).alias("all_covered"))
-    keep = (F.when(F.col("relation") == "intersects", F.col("touches"))
-            .when(F.col("relation") == "disjoint", ~F.col("touches"))
-            .when(F.col("relation") == "within", F.col("all_inside"))
-            .otherwise(F.col("all_covered")))
-    return per_doc.filter(keep).select("query_id", "doc_id")
+def relation_hits(points: DataFrame, queries: DataFrame, strict: bool = False) -> DataFrame:
+    """(query_id, doc_id) of documents satisfying each shape request.  Failed
+    requests have no hits; with ``strict`` they fail the job."""
+    asked = shape_requests(queries)
+    if strict:
+        asked = asked.withColumn("error", F.when(F.col("error").isNotNull(), F.raise_error(F.concat(
+            F.lit("request "), F.col("query_id").cast("string"), F.lit(": "), "error"))))
+    asked = asked.filter("error is null").select(
+        "query_id", "relation", F.col("property").alias("wanted"), F.col("context").alias("within_context"),
+        G.polygon_edges(F.col("shape_wkt")).alias("edges"))
+    box = G.edges_box(F.col("edges"))
+    pairs = in_cells(points, asked.withColumn("extent", box["east"] - box["west"]), box)
+    x, y = F.col("lon"), F.col("lat")
+    tested = pairs.select("query_id", "relation", "doc_id", "property", G.inside_edges(F.col("edges"), x, y).alias("inside"),
+                          G.on_edges(F.col("edges"), x, y).alias("on"))
+    touched = tested.filter("inside or on").groupBy("query_id", "relation", "doc_id", "property").agg(
+        F.count_if("inside").alias("inside"), F.count("*").alias("covered"))
+    # Points elsewhere lie outside, so their number is enough.
+    whole = touched.filter("relation in ('within', 'covers')").join(
+        points.groupBy("doc_id", "property").agg(F.count("*").alias("points")), ["doc_id", "property"])
+    whole = whole.filter((F.col("relation") == "within") & (F.col("inside") == F.col("points"))
+                         | (F.col("relation") == "covers") & (F.col("covered") == F.col("points")))
+    apart = asked.filter("relation = 'disjoint'").join(
+        points.select("doc_id", "context", "property").distinct(), F.col("property") == F.col("wanted"))
+    apart = apart.filter("within_context is null or context = within_context").select("query_id", "doc_id").join(
+        touched, ["query_id", "doc_id"], "left_anti")
+    return touched.filter("relation = 'intersects'").select("query_id", "doc_id").unionByName(
+        whole.select("query_id", "doc_id")).unionByName(apart)
 
 
 def query_batch(points: DataFrame, queries: DataFrame) -> DataFrame:
@@ -122,7 +136,7 @@ def query_batch(points: DataFrame, queries: DataFrame) -> DataFrame:
     radius = decay_rank(within_distance(points, queries), queries).select(
         "query_id", "rank", "doc_id", "distance", "score", F.lit(None).cast("string").alias("error"))
     shapes = relation_hits(points, queries)
-    caps = (queries.select("query_id", "max_docs"))
+    caps = queries.select("query_id", "max_docs")
     shape_ranked = ranking.top_k(shapes.join(caps, "query_id"), "query_id", [F.col("doc_id")], F.col("max_docs"))
     shape_rows = shape_ranked.select(
         "query_id", "rank", "doc_id", F.lit(None).cast("double").alias("distance"),

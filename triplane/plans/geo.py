@@ -72,7 +72,7 @@ def geo_decay_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def geo_relation(spark: SparkSession, folder: str) -> DataFrame:
-    return geo.relation_hits(points(spark, folder), _requests(spark, folder))
+    return geo.relation_hits(points(spark, folder), _requests(spark, folder), strict=True)
 
 
 def geo_query_batch(spark: SparkSession, folder: str) -> DataFrame:
