@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 
 import pytest
+from tokenizers import Tokenizer
 
 from rows import ODD, documents, sentence
 from triplane.llm import token_alignment
@@ -19,10 +20,12 @@ def tokenizers():
 
 
 def plain_alignment(tokenizers, texts):
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    reference.encode_special_tokens = True
     tokenizers.load()
     rows, counts = [], Counter()
     for text in texts:
-        a = tokenizers.a.encode(" " + text, add_special_tokens=False).ids if text else []
+        a = reference.encode(" " + text, add_special_tokens=False).ids if text else []
         b = tokenizers.b.encode(text) if text else []
         joined = {b"".join(known[i] for i in ids) for known, ids in zip(tokenizers.bytes, (a, b))}
         if joined != {(" " + (text or "")).encode()}:

@@ -14,6 +14,7 @@ counts, which spreads evenly since none of them is frequent.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from hashlib import sha256
@@ -27,8 +28,10 @@ from triplane.llm.common import row_slices, share, staged
 
 # Id pairs whose counts every task holds.
 FREQUENT_PAIRS = 500_000
+# How byte-level tokenizers part a text before they merge bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SHIFT = 32
-# Text tokenized at once; each token takes some hundred times its own size.
+# Text aligned at once; lists of tokens take some hundred times their bytes.
 _TEXT_BYTES = 1 << 18
 
 
@@ -77,31 +80,33 @@ class Tokenizers:
 
     def __init__(self, folder: str, byte_level: str = "byte_bpe_50k.json", pieces: str = "piece_bpe_32k.model"):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
         with open(os.path.join(folder, byte_level), encoding="utf-8") as file:
-            self.byte_level = file.read()
+            known = json.load(file)
         with open(os.path.join(folder, pieces), "rb") as file:
             self.pieces = file.read()
-        a = Tokenizer.from_str(self.byte_level).get_vocab()
+        # Special tokens stand for no text.
+        special = {token["content"] for token in known["added_tokens"]}
+        a = {entry: number for entry, number in known["model"]["vocab"].items() if entry not in special}
         self.bytes = [byte_level_vocabulary(a), piece_vocabulary(SentencePieceProcessor(model_proto=self.pieces))]
         self.sizes = [np.array([len(token) for token in tokens]) for tokens in self.bytes]
-        # How an id is written before each kind of separator.
-        self.written = [np.array([f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(len(tokens))], object)
-                        for tokens in self.bytes]
 
     def load(self) -> None:
         """Make the tokenizers ready in the process that runs them."""
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.a, self.b = Tokenizer.from_str(self.byte_level), SentencePieceProcessor(model_proto=self.pieces)
-        self.a.encode_special_tokens = True
+        # Ids of a byte-level vocabulary follow the order of its merges.
+        self.a = Encoding("byte-level", pat_str=WORDS, special_tokens={}, mergeable_ranks={
+            token: number for number, token in enumerate(self.bytes[0])})
+        self.b = SentencePieceProcessor(model_proto=self.pieces)
+        # How an id is written before each kind of separator.
+        self.written = [np.array([f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(len(tokens))], object)
+                        for tokens in self.bytes]
 
     def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
         """Ids by both tokenizers; none where they don't give the text back."""
-        a = [e.ids for e in self.a.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)]
+        a = [self.a.encode_ordinary(" " + text) for text in texts]
         found = []
         for text, *ids in zip(texts, a, self.b.encode(texts, num_threads=1)):
             whole = (" " + text).encode()
