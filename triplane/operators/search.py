@@ -6,9 +6,7 @@ postings table holds one row per (token, doc_id, field, value_no) with the
 token's positions; ``field`` is a props key, or '' for the catch-all text.
 
 Scoring is BM25 (k1 = 1.2, b = 0.75, idf = ln(1 + (N - df + 0.5)/(df + 0.5)))
-over the documents that have the searched field.  Query tokens are few, so
-they are broadcast (after a count proves it) and postings are filtered by a
-map-side hash join; nothing large is shuffled to answer a query.
+over the documents that have the searched field.
 """
 
 from __future__ import annotations
@@ -16,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triplane.operators.dictionary import expand_prefixes
 
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 K1 = 1.2
@@ -99,15 +98,16 @@ def token_stats(postings: DataFrame, lengths: DataFrame) -> DataFrame:
 
 
 class SearchIndex:
-    """The document table with its postings, field lengths and corpus
-    statistics: everything a query batch reads."""
+    """The document table with its postings, field lengths, corpus statistics
+    and dictionary (``field``, ``token``): everything a query batch reads."""
 
     def __init__(self, docs: DataFrame, postings: DataFrame, lengths: DataFrame | None = None,
-                 stats: DataFrame | None = None):
+                 stats: DataFrame | None = None, dictionary: DataFrame | None = None):
         self.docs = docs
         self.postings = postings
         self.lengths = lengths if lengths is not None else field_lengths(postings)
         self.stats = stats if stats is not None else field_stats(docs, self.lengths)
+        self.dictionary = dictionary if dictionary is not None else postings.select("field", "token").distinct()
 
 
 def query_tokens(queries: DataFrame, text_col: str = "query") -> DataFrame:
@@ -124,14 +124,13 @@ def bm25_terms(postings: DataFrame, lengths: DataFrame, stats: DataFrame,
     query (or clause, via ``key``) looks for in a field.  df is taken per
     (field, token) over the whole corpus, before any subject restriction.
     """
-    wanted = (wanted)
-    needed = (wanted.select("field", "token").distinct())
+    needed = wanted.select("field", "token").distinct()
     hits = postings.join(needed, ["field", "token"])
     tf = hits.groupBy("field", "token", "doc_id").agg(F.sum(F.size("positions")).alias("tf"))
     df = tf.groupBy("field", "token").agg(F.count("*").alias("df"))
     scored = (tf.join(df, ["field", "token"])
               .join(lengths, ["doc_id", "field"])
-              .join((stats), "field"))
+              .join(stats, "field"))
     idf = F.log(1 + (F.col("N") - F.col("df") + 0.5) / (F.col("df") + 0.5))
     norm = F.col("tf") + K1 * (1 - B + B * F.col("dl") / F.col("avgdl"))
     contribution = idf * F.col("tf") * (K1 + 1) / norm
@@ -158,10 +157,9 @@ def scored_search(index: SearchIndex, queries: DataFrame, use_property: bool,
 
 def subject_filter(hits: DataFrame, docs: DataFrame, queries: DataFrame) -> DataFrame:
     """Keep hits of queries without a subject, and hits of queries with one
-    whose document's uri equals it.  The subjects' documents are found by a
-    broadcast join on uri, so hits are only semi-joined to a small table."""
-    with_subject = (queries.filter(F.col("subject").isNotNull()).select("query_id", "subject"))
-    without = (queries.filter(F.col("subject").isNull()).select("query_id"))
+    whose document's uri equals it."""
+    with_subject = queries.filter(F.col("subject").isNotNull()).select("query_id", "subject")
+    without = queries.filter(F.col("subject").isNull()).select("query_id")
     allowed = (docs.select("doc_id", "uri").join(with_subject, F.col("uri") == F.col("subject"))
                .select("query_id", "doc_id"))
     free = hits.join(without, "query_id", "left_semi")
@@ -180,10 +178,19 @@ def clause_rows(queries: DataFrame) -> DataFrame:
              F.col("c.kind").alias("kind"), F.col("c.text").alias("text"))
 
 
+def requested_tokens(index: SearchIndex, queries: DataFrame) -> DataFrame:
+    """Every token that some request looks for, prefixes spelled out."""
+    clauses = clause_rows(queries)
+    prefixes = clauses.filter("kind = 'prefix'").select("field", simple_lower(F.col("text")).alias("prefix")).distinct()
+    words = queries.select(F.col("query").alias("text")).unionByName(clauses.select("text"))
+    return words.select(F.explode(tokens(F.col("text"))).alias("token")).unionByName(
+        expand_prefixes(index.dictionary, prefixes).select("token")).distinct()
+
+
 def clause_search(index: SearchIndex, queries: DataFrame) -> DataFrame:
     """(query_id, doc_id, score) for must / should / must_not clauses of
     terms, phrases and prefixes, subject restriction applied."""
-    clauses = (clause_rows(queries))
+    clauses = clause_rows(queries)
     docs, postings, lengths, stats = index.docs, index.postings, index.lengths, index.stats
 
     # Term and phrase clauses: their analysed tokens, with offsets for phrases.
@@ -197,27 +204,27 @@ def clause_search(index: SearchIndex, queries: DataFrame) -> DataFrame:
     term_match = (token_score.join(clauses.filter(F.col("kind") == "term").select("query_id", "clause_no"),
                                    ["query_id", "clause_no"], "left_semi"))
 
-    phrase_tokens = (clause_tokens.filter(F.col("kind") == "phrase"))
+    phrase_tokens = clause_tokens.filter(F.col("kind") == "phrase")
     n_tokens = phrase_tokens.groupBy("query_id", "clause_no").agg(F.count("*").alias("k"))
     occurrences = (postings.join(phrase_tokens, ["field", "token"])
                    .select("query_id", "clause_no", "doc_id", "field", "value_no", "offset",
                            F.explode("positions").alias("pos")))
     starts = (occurrences.groupBy("query_id", "clause_no", "doc_id", "value_no", (F.col("pos") - F.col("offset")).alias("start"))
               .agg(F.count_distinct("offset").alias("found")))
-    phrase_docs = (starts.join((n_tokens), ["query_id", "clause_no"])
+    phrase_docs = (starts.join(n_tokens, ["query_id", "clause_no"])
                    .filter(F.col("found") == F.col("k"))
                    .select("query_id", "clause_no", "doc_id").distinct())
     phrase_match = phrase_docs.join(token_score, ["query_id", "clause_no", "doc_id"])
 
     prefixes = clauses.filter(F.col("kind") == "prefix").select(
         "query_id", "clause_no", "field", simple_lower(F.col("text")).alias("prefix"))
-    prefix_match = (postings.select("field", "token", "doc_id").join((prefixes), "field")
-                    .filter(F.col("token").startswith(F.col("prefix")))
+    expanded = expand_prefixes(index.dictionary, prefixes).select("query_id", "clause_no", "field", "token")
+    prefix_match = (postings.select("field", "token", "doc_id").join(expanded, ["field", "token"])
                     .select("query_id", "clause_no", "doc_id").distinct()
                     .withColumn("score", F.lit(1.0)))
 
     matched = term_match.unionByName(phrase_match).unionByName(prefix_match)
-    flagged = matched.join((clauses.select("query_id", "clause_no", "occur")), ["query_id", "clause_no"])
+    flagged = matched.join(clauses.select("query_id", "clause_no", "occur"), ["query_id", "clause_no"])
     per_doc = flagged.groupBy("query_id", "doc_id").agg(
         F.count_distinct(F.when(F.col("occur") == "must", F.col("clause_no"))).alias("musts"),
         F.count(F.when(F.col("occur") == "should", 1)).alias("shoulds"),
@@ -227,7 +234,7 @@ def clause_search(index: SearchIndex, queries: DataFrame) -> DataFrame:
     needs = clauses.groupBy("query_id").agg(F.count(F.when(F.col("occur") == "must", 1)).alias("need"))
     ok = ((F.col("nots") == 0) & (F.col("musts") == F.col("need"))
           & ((F.col("need") > 0) | (F.col("shoulds") > 0)))
-    hits = per_doc.join((needs), "query_id").filter(ok).select("query_id", "doc_id", "score")
+    hits = per_doc.join(needs, "query_id").filter(ok).select("query_id", "doc_id", "score")
     return subject_filter(hits, docs, queries)
 
 
@@ -237,15 +244,15 @@ def highlight(index: SearchIndex, hits: DataFrame, queries: DataFrame) -> DataFr
     """(query_id, doc_id, property, value_no, fragment) for each props value
     of a hit holding a query token, with every such token wrapped in tags."""
     docs, postings = index.docs, index.postings
-    qt = (queries.select(
-        "query_id", "property", F.explode(tokens(F.col("query"))).alias("token")).distinct())
+    qt = queries.select("query_id", "property", F.explode(tokens(F.col("query"))).alias("token")).distinct()
     wanted = qt.groupBy("query_id").agg(F.collect_set("token").alias("wanted"))
     relevant = (postings.filter(F.col("field") != CATCH_ALL)
                 .join(qt, "token")
                 .filter(F.col("property").isNull() | (F.col("property") == F.col("field")))
                 .join(hits.select("query_id", "doc_id"), ["query_id", "doc_id"], "left_semi")
                 .select("query_id", "doc_id", "field", "value_no").distinct())
-    values = field_values(docs).filter(F.col("field") != CATCH_ALL)
+    shown = docs.join(relevant.select("doc_id").distinct(), "doc_id", "left_semi")
+    values = field_values(shown).filter(F.col("field") != CATCH_ALL)
     out = relevant.join(values, ["doc_id", "field", "value_no"]).join(wanted, "query_id")
     pieces = F.regexp_extract_all("value", F.lit(TOKEN_PATTERN + "|(?s:.)"), F.lit(0))
     fragment = F.array_join(F.transform(pieces, lambda x: F.when(

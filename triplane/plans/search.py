@@ -45,12 +45,10 @@ def refresh_postings(old_postings: DataFrame, new_docs: DataFrame, touched: Data
     """Postings of ``new_docs``, given the postings before a change and the
     ids of the documents the change touched (created, changed or deleted).
 
-    Postings of untouched documents are kept as they are; touched ids are
-    few next to the table, so they are broadcast once a count proves it and
-    the old postings are filtered without a shuffle.  Only the touched
+    Postings of untouched documents are kept as they are.  Only the touched
     documents that still exist are analysed again.
     """
-    ids = (touched.select("doc_id").distinct())
+    ids = touched.select("doc_id").distinct()
     kept = old_postings.join(ids, "doc_id", "left_anti")
     added = search.text_postings(new_docs.join(ids, "doc_id", "left_semi"))
     columns = ["token", "doc_id", "field", "value_no", "positions"]
@@ -131,9 +129,9 @@ def search_highlight(spark: SparkSession, folder: str) -> DataFrame:
     return search.highlight(index, hits, queries)
 
 
-def _ranked(hits: DataFrame, queries: DataFrame) -> DataFrame:
-    caps = queries.select("query_id", "max_docs")
-    capped = hits.join((caps), "query_id")
+def ranked(hits: DataFrame, queries: DataFrame) -> DataFrame:
+    """Hits in the order of their score, up to each request's cap."""
+    capped = hits.join(queries.select("query_id", "max_docs"), "query_id")
     order = [F.desc(ranking.round_significant(F.col("score"))), F.col("doc_id")]
     return ranking.top_k(capped, "query_id", order, F.col("max_docs"))
 
@@ -141,7 +139,7 @@ def _ranked(hits: DataFrame, queries: DataFrame) -> DataFrame:
 def search_top_k(spark: SparkSession, folder: str) -> DataFrame:
     queries = _queries(spark, folder)
     hits = search.scored_search(_index(spark, folder), queries, False, False)
-    return _ranked(hits, queries).select("query_id", "rank", "doc_id", "score")
+    return ranked(hits, queries).select("query_id", "rank", "doc_id", "score")
 
 
 def batch_hits(index: search.SearchIndex, queries: DataFrame) -> DataFrame:
@@ -160,16 +158,19 @@ def search_count(spark: SparkSession, folder: str) -> DataFrame:
             .select("query_id", F.coalesce(F.col("n_hits"), F.lit(0)).cast("bigint").alias("n_hits")))
 
 
-def search_query_batch(spark: SparkSession, folder: str) -> DataFrame:
-    queries = _queries(spark, folder)
-    index = _index(spark, folder)
-    ranked = _ranked(batch_hits(index, queries), queries)
-    wanting = queries.filter(F.col("highlight"))
-    fragments = search.highlight(index, ranked.select("query_id", "doc_id"), wanting)
+def answers(index: search.SearchIndex, queries: DataFrame, hits: DataFrame) -> DataFrame:
+    """Ranked and capped hits, with highlighted values where a request wants them."""
+    best = ranked(hits, queries)
+    fragments = search.highlight(index, best.select("query_id", "doc_id"), queries.filter("highlight"))
     grouped = fragments.groupBy("query_id", "doc_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("property", "value_no", "fragment"))),
                     lambda x: x["fragment"]).alias("_fragments"))
-    flags = queries.select("query_id", "highlight")
-    out = ranked.join(grouped, ["query_id", "doc_id"], "left").join((flags), "query_id")
+    out = best.join(grouped, ["query_id", "doc_id"], "left").join(queries.select("query_id", "highlight"), "query_id")
     highlighted = F.when(F.col("highlight"), F.coalesce(F.col("_fragments"), F.array().cast("array<string>")))
     return out.select("query_id", "rank", "doc_id", "score", highlighted.alias("highlighted"))
+
+
+def search_query_batch(spark: SparkSession, folder: str) -> DataFrame:
+    queries = _queries(spark, folder)
+    index = _index(spark, folder)
+    return answers(index, queries, batch_hits(index, queries))
