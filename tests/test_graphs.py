@@ -153,6 +153,29 @@ def test_files_load_once_however_often(spark, tmp_path):
         files.load_files(spark, "/in/absent.nt", store, root=str(tmp_path))
 
 
+def test_files_with_unusual_names_are_loaded(spark, tmp_path):
+    names = ["_a.nt", ".b.nt", "d.nt", "e[1].nt", "f{x,y}.nq", "g%41+ h.nt", "_i.nt.gz"]
+    for k, name in enumerate(names):
+        text = f'<x:{k}> <x:p> "line" .\r\n\n<x:{k}> <x:q> "caf\u00e9" .'.encode()
+        (tmp_path / name).write_bytes(gzip.compress(text) if name.endswith("gz") else text)
+    (tmp_path / "_j.ttl").write_text('<x:t> <x:p> "whole" .')
+    (tmp_path / ".k[2].nt").write_text('<x:z> <x:p>\n')  # made to be broken
+    store = bulk.new_store(spark)
+    left_out = files.load_files(spark, "/*,/.*", store, strict=False, root=str(tmp_path))
+    assert rows(left_out) == [("/.k[2].nt", "parse_error", 1)]
+    assert rows(graphs.graph_summary(spark, store)) == [(None, "x:p", 8, 8), (None, "x:q", 7, 7)]
+
+
+def test_files_load_with_chosen_predicates_and_mode(spark, tmp_path):
+    (tmp_path / "a.nq").write_text('<x:a> <x:p> "1" <x:g> .\n<x:a> <x:p> "2" <x:h> .\n<x:a> <x:q> "3" <x:h> .\n')
+    store = bulk.new_store(spark)
+    files.load_files(spark, "/a.nq", store, root=str(tmp_path), properties=["x:p"], initial=True)
+    documents = docs.current_documents(spark, store).collect()
+    assert [(d["doc_id"], d["context"], {k: sorted(v) for k, v in d["props"].items()}) for d in documents] == [
+        ("x:a", None, {"x:p": ["1", "2"]})]
+    assert sum(r["statements"] for r in graphs.graph_summary(spark, store).collect()) == 3
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_refreshed_points_equal_new_ones(spark, folder):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], folder)

@@ -143,3 +143,11 @@ def test_read_a_landing_folder(spark, tmp_path):
     assert statements.count() == 4
     skipped = rdf.read_error_policy(listing, lines, files).collect()
     assert [(r["path"].rsplit("/", 1)[1], r["reason"]) for r in skipped] == [("notes.xyz", "unknown_format")]
+
+
+def test_one_pattern_tells_the_same_formats(spark):
+    names = ["a.nt", "b/c.NQ.gz", ".nt", "x.nt.gz.gz", "y.nt/z", "nt", "a.nq.GZ", "a.ttl", "a.nt\n", "a.nt.", "a.gz", "d.nt.gz"]
+    frame = spark.createDataFrame([(n,) for n in names], "path string")
+    for formats in (routing.LINE_FORMATS, ("nquads",), ("turtle",)):
+        same = routing.has_format(F.col("path"), formats) == routing.route_format(F.col("path")).isin(*formats)
+        assert frame.filter(~same).collect() == []

@@ -32,13 +32,23 @@ CAPITAL_MEMBERS = [
 ]
 
 
-def load_graphs(spark: SparkSession, store: str, quads: DataFrame) -> None:
-    """Add distinct quads to a store's statements and merge their literals
-    into its documents, published together.  Loading again changes nothing."""
-    batches = doc_plans.stage(spark, doc_ops.statement_batches(
-        quad_ops.statement_documents(quad_ops.filter_literals(quads))), "merge_batches")
-    current = doc_plans.current_documents(spark, store, batches.select("doc_id"))
-    merged = doc_ops.merge_batches(current if current is not None else doc_ops.empty_documents(spark), batches)
+def load_graphs(spark: SparkSession, store: str, quads: DataFrame, properties: list[str] | None = None,
+                initial: bool = False) -> None:
+    """Add distinct quads to a store's statements and their literals to its
+    documents, published together.
+
+    Literals are merged into the document of their subject and graph, so loading
+    again changes nothing.  With ``initial`` each subject gets one new document
+    from all graphs instead, which replaces the one of the same id.  Documents
+    hold the predicates of ``properties`` only, if any are given.
+    """
+    literals = quad_ops.filter_properties(quad_ops.filter_literals(quads), properties)
+    additions = doc_ops.documents_by_subject(literals) if initial else doc_ops.statement_batches(
+        quad_ops.statement_documents(literals))
+    additions = doc_plans.stage(spark, additions, "additions")
+    current = doc_plans.current_documents(spark, store, additions.select("doc_id"))
+    current = current if current is not None else doc_ops.empty_documents(spark)
+    merged = (doc_ops.replace_documents if initial else doc_ops.merge_batches)(current, additions)
 
     def write_documents(load: int) -> None:
         merged.select(*doc_ops.DOC_COLUMNS).write.parquet(f"{store}/docs/load={load}")

@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from triplane.functions.terms import BLANK_OR_COMMENT, STATEMENT_PARTS, parse_statement, statement_parts
 from triplane.session import scratch_path
-from triplane.sources.routing import route_format
+from triplane.sources.routing import has_format
 
 QUAD_COLUMNS = ["s", "p", "o", "o_kind", "o_datatype", "o_lang", "g"]
 
@@ -53,11 +53,7 @@ def read_text_lines(spark, paths: list[str] | str) -> DataFrame:
 
 def statement_lines(lines: DataFrame, formats: tuple[str, ...]) -> DataFrame:
     """Lines of files routed to one of ``formats``, without blank and comment lines."""
-    fmt = route_format(F.col("path"))
-    return (lines
-            .filter(fmt.isin(*formats))
-            .filter(~F.col("value").rlike(BLANK_OR_COMMENT))
-            .withColumn("_fmt", fmt))
+    return lines.filter(has_format(F.col("path"), formats)).filter(~F.col("value").rlike(BLANK_OR_COMMENT))
 
 
 def parse_lines(lines: DataFrame, formats: tuple[str, ...] = ("ntriples", "nquads"),
@@ -65,8 +61,8 @@ def parse_lines(lines: DataFrame, formats: tuple[str, ...] = ("ntriples", "nquad
     """Every statement line of the given formats, parsed: ``path, line_no, ok``
     and the quad columns (null when ``ok`` is false)."""
     stmts = statement_lines(lines, formats).select(
-        "path", "line_no", "_fmt", statement_parts(F.col("value")).alias("_parts"))
-    row = parse_statement(F.col("_parts"), F.col("path"), F.col("_fmt") == "nquads", scope_bnodes)
+        "path", "line_no", statement_parts(F.col("value")).alias("_parts"))
+    row = parse_statement(F.col("_parts"), F.col("path"), has_format(F.col("path"), ("nquads",)), scope_bnodes)
     # The row is built in a generated-code projection; ``inline`` then
     # flattens it, and filters on its fields cannot be pushed beneath it
     # (which would re-run the regular expression).

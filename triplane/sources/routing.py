@@ -39,6 +39,13 @@ def route_format(path: Column, is_dir: Column | None = None) -> Column:
     return fmt
 
 
+def has_format(path: Column, formats: tuple[str, ...]) -> Column:
+    """Whether a file's format, by its name, is one of some.  The same rule as
+    :func:`route_format` in one pattern, for use on every line of a file."""
+    endings = "|".join(ending for ending, fmt in _EXTENSIONS.items() if fmt in formats)
+    return path.rlike(rf"(?i)\.(?:{endings})(?:\.gz)?\z")
+
+
 def route_branch(fmt: Column) -> Column:
     """Reader branch for a format: 'line', 'file' or 'skip'."""
     return (F.when(fmt.isin(*LINE_FORMATS), F.lit("line"))
