@@ -25,15 +25,9 @@ def quad_terms(quads: DataFrame) -> DataFrame:
     )
 
 
-def term_dictionary(quads: DataFrame) -> DataFrame:
-    """One row per distinct term: ``id`` (16 bytes) and ``term``.
-
-    Terms are grouped by key in one aggregation with a map-side partial
-    step; a key reached by two different terms fails the job.
-    """
-    terms = quad_terms(quads).select(
-        F.explode(F.array("s_term", "p_term", "o_term", "g_term")).alias("term")
-    ).filter(F.col("term").isNotNull())
+def terms_by_id(terms: DataFrame) -> DataFrame:
+    """The distinct ``term`` of each key ``id`` (16 bytes), grouped with a
+    map-side partial step.  A key reached by two different terms fails the job."""
     by_id = terms.groupBy(term_id(F.col("term")).alias("id")).agg(
         F.min("term").alias("_lo"), F.max("term").alias("_hi"))
     checked = F.when(
@@ -43,6 +37,12 @@ def term_dictionary(quads: DataFrame) -> DataFrame:
     return by_id.select("id", checked.cast("string").alias("term"))
 
 
+def term_dictionary(quads: DataFrame) -> DataFrame:
+    """One row per distinct term of some quads: ``id`` and ``term``."""
+    return terms_by_id(quad_terms(quads).select(
+        F.explode(F.array("s_term", "p_term", "o_term", "g_term")).alias("term")).filter(F.col("term").isNotNull()))
+
+
 def encode_quads(quads: DataFrame) -> DataFrame:
     """Each distinct quad as four term keys; ``g_id`` is null for the default graph."""
     terms = quad_terms(quads)

@@ -87,8 +87,14 @@ def write_batched(rows: DataFrame, writer: Callable[[pa.Table], object], batch_s
 
 def bulk_actions(docs: DataFrame) -> DataFrame:
     """(doc_id, action, source): an index action and the document source as
-    JSON, with property fields named 'p_' + IRI ('.' replaced by '^')."""
-    fields = F.transform_keys("props", lambda k, v: text_field(k))
+    JSON, with property fields named 'p_' + IRI ('.' replaced by '^').
+
+    Predicates that differ only in these signs share a field, which gets the
+    values of all of them."""
+    names = F.array_distinct(F.transform(F.map_keys("props"), text_field))
+    shared = F.map_from_arrays(names, F.transform(names, lambda name: F.flatten(F.filter(F.transform(F.filter(
+        F.map_entries("props"), lambda e: text_field(e["key"]) == name), lambda e: e["value"]), F.isnotnull))))
+    fields = F.when(F.size(names) < F.size("props"), shared).otherwise(F.transform_keys("props", lambda k, v: text_field(k)))
     source = F.to_json(F.struct(
         F.col("uri").alias("uri"), F.col("context").alias("context"), F.col("text").alias("text")))
     props_json = F.to_json(fields)

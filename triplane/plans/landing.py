@@ -193,7 +193,11 @@ def read_turtle(spark: SparkSession, folder: str, strict: bool = False) -> DataF
     return turtle.read_turtle(read_input(spark, folder, "ttl_files"), strict=strict)
 
 
-def read_rdf(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+def read_rdf(spark: SparkSession, folder: str, strict: bool = False, report: str | None = None) -> DataFrame:
+    """The statements of all landed files.  Entries that are skipped, with the
+    reason, are written to ``report``, by default in the session's workspace."""
+    routed = routing.source_routing(read_input(spark, folder, "source_listing"))
+    rdf.skipped_entries(routed).write.parquet(report or scratch_path(spark, "skipped-sources"))
     return rdf.read_rdf(_lines(spark, folder), read_input(spark, folder, "ttl_files"), strict=strict)
 
 
