@@ -5,6 +5,7 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import lines_frame
 from triplane.operators import documents as doc_ops
@@ -153,6 +154,26 @@ def test_files_load_once_however_often(spark, tmp_path):
         files.load_files(spark, "/in/absent.nt", store, root=str(tmp_path))
 
 
+def test_extracts_hold_all_nested_blank_nodes(spark, tmp_path):
+    text = """<x:a> <x:p> _:one <x:g> .
+_:one <x:p> _:two .
+_:two <x:p> _:one .
+_:two <x:q> "it's \\"quoted\\"" <x:g> .
+_:two <x:q> <x:b> .
+<x:b> <x:p> _:three .
+_:four <x:p> <x:a> .
+<x:c> <x:p> "c"@en ."""
+    quad_set = quads.line_set(lines_frame(spark, text))
+    store = bulk.new_store(spark)
+    bulk.write_load(spark, quad_set, store, report=False)
+    asked = spark.createDataFrame([("x:a",), ("x:c",), ("x:c",), ("x:missing",)], "uri string")
+    found = graphs.extract_statements(spark, store, asked, str(tmp_path / "extract"))
+    assert found.count() == 6 and found.filter("s in ('<x:b>')").count() == 0
+    again = quads.line_set(spark.read.text(str(tmp_path / "extract")).select(
+        F.lit("/again.nq").alias("path"), F.monotonically_increasing_id().alias("line_no"), "value"))
+    assert again.count() == 6 and again.filter("o = 'it\\'s \"quoted\"' and g = 'x:g'").count() == 1
+
+
 def test_files_with_unusual_names_are_loaded(spark, tmp_path):
     names = ["_a.nt", ".b.nt", "d.nt", "e[1].nt", "f{x,y}.nq", "g%41+ h.nt", "_i.nt.gz"]
     for k, name in enumerate(names):

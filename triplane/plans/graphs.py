@@ -17,6 +17,7 @@ from triplane.operators import encoding, indexes, stats
 from triplane.operators import quads as quad_ops
 from triplane.plans import bulk, snapshots
 from triplane.plans import docs as doc_plans
+from triplane.session import scratch_path
 from triplane.sources.tables import read_input
 
 RDF_TYPE = "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
@@ -101,6 +102,40 @@ def _bare(term: str) -> Column:
     return F.regexp_replace(F.col(term), "^<|>$", "")
 
 
+def extract_statements(spark: SparkSession, store: str, resources: DataFrame, path: str) -> DataFrame:
+    """Write all statements about some resources as N-Quads files at ``path``,
+    so that they can be loaded elsewhere; return their terms.
+
+    ``resources`` has one column, ``uri``, of IRIs or blank-node labels.  Blank
+    nodes have no meaning outside the extract, so those that it speaks of are
+    followed, level by level, until all their statements are in it too.
+    """
+    tables = bulk.stored_tables(spark, store)
+    spoc, terms = tables["indexes"]["index_spoc"], tables["terms"]
+    blank = terms.filter(F.col("term").startswith("_:")).select("id")
+    asked = resources.select(resource_term(F.col("uri")).alias("term")).distinct()
+    level = doc_plans.stage(spark, terms.join(asked, "term", "left_semi").select("id"), "resources")
+    known = level
+    while not level.isEmpty():
+        objects = spoc.join(level.withColumnRenamed("id", "s_id"), "s_id", "left_semi").select(F.col("o_id").alias("id"))
+        level = doc_plans.stage(spark, objects.distinct().join(blank, "id", "left_semi").join(
+            known, "id", "left_anti"), "resources")
+        known = known.unionByName(level)
+    quads = encoding.decode_quads(spoc.join(known.withColumnRenamed("id", "s_id"), "s_id", "left_semi"), terms)
+    quads = doc_plans.stage(spark, quads.select("s", "p", "o", "g"), "extract")
+    quads.select(F.concat_ws(" ", "s", "p", "o", "g", F.lit("."))).write.text(path)
+    return quads
+
+
+def extract_resources(spark: SparkSession, folder: str) -> DataFrame:
+    """The statements about the subjects of ``place_docs``, with all their
+    nested blank nodes, out of a store of the line set."""
+    store = bulk.new_store(spark)
+    bulk.write_load(spark, quad_ops.line_set(read_input(spark, folder, "nt_lines")), store, report=False)
+    places = read_input(spark, folder, "place_docs").select("uri")
+    return extract_statements(spark, store, places, scratch_path(spark, "extract-nquads"))
+
+
 # --- patterns -------------------------------------------------------------------
 
 _OTHER = "<urn:triplane:other>"
