@@ -24,9 +24,9 @@ EMBEDDING = 8
 TRIGRAMS = 1 << 13
 VOCABULARY = 4_000
 # Bounds of training: labelled texts taken of each class (about), and passes over them.
-TOXIC_TEXTS = 1_200
-CLEAN_TEXTS = 2_400
-EPOCHS = 10
+TOXIC_TEXTS = 1_500
+CLEAN_TEXTS = 3_000
+EPOCHS = 16
 THRESHOLD = 0.3
 
 
@@ -262,7 +262,8 @@ def train(documents: DataFrame, labels: DataFrame, learn: Column | None = None,
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
     marked = marked.filter(part < F.when(F.col("toxic") == 1, share_of[1]).otherwise(share_of[0])).distinct()
     texts = documents.select(F.col("doc_id").cast("long"), "text").filter("text is not null")
-    table = texts.join(marked, "doc_id").orderBy("doc_id").select("text", "toxic").toArrow()
+    # The labels taken are few, by the bounds above, so the texts need not be shuffled.
+    table = texts.join(F.broadcast(marked), "doc_id").orderBy("doc_id").select("text", "toxic").toArrow()
     return fit(table.column("text").combine_chunks(), table.column("toxic").to_numpy())
 
 
@@ -271,7 +272,7 @@ def score_documents(documents: DataFrame, network: Network) -> DataFrame:
 
     All overlapping windows of the whole text are scored.  Texts that are null
     or have no words get score 0.  Repeated rows are each returned; other
-    columns are not read.
+    columns are not read.  An empty table gives an empty result.
     """
     shared = share(documents.sparkSession, network)
 
