@@ -27,6 +27,31 @@ def staged(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+class Staging:
+    """Tables that one job writes to the shared working folder, and removes
+    again when it no longer needs them."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: dict[int, tuple[DataFrame, str]] = {}
+
+    def write(self, frame: DataFrame, name: str) -> DataFrame:
+        """Write ``frame`` once and read it back."""
+        path = scratch_path(self.spark, name)
+        frame.write.parquet(path)
+        table = self.spark.read.schema(frame.schema).parquet(path)
+        self.paths[id(table)] = table, path
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove tables written by this job; others are left alone."""
+        for table in tables:
+            _, path = self.paths.pop(id(table), (None, None))
+            if path:
+                folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def share(spark: SparkSession, value: Any) -> Callable[[], Any]:
     """Send a value of bounded size to the executors once; tasks call the
     result to get it.  Objects of this package's classes travel whole."""

@@ -5,23 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplane.llm.common import staged
+from triplane.llm.common import Staging
 
 
 def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, staging: Staging | None = None) -> DataFrame:
     """``node`` and ``component`` (its smallest node) of all nodes that appear
     in ``links`` (``a``, ``b``) with another node.
 
     Nodes hand their smallest neighbour to their larger neighbours, then to
     their smaller ones, until every component is a star around its smallest
     node.  This takes a number of steps in the order of the logarithm of the
-    longest path.  Each step is written to the shared folder.
+    longest path.  Each step is written to the shared folder, and the one
+    before it removed.
     """
-    edges = staged(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    staging = staging or Staging(links.sparkSession)
+    edges = staging.write(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .filter("a != b").distinct(), "links")
     state = _state(edges)
     while state[0]:
@@ -32,7 +34,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.explode(F.array(
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-        edges = staged(small.select("e.*").filter("a != b").distinct(), "links")
+        previous, edges = edges, staging.write(small.select("e.*").filter("a != b").distinct(), "links")
+        staging.drop(previous)
         before, state = state, _state(edges)
         if state == before:
             break
