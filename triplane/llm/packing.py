@@ -14,6 +14,8 @@ besides is its last few open sequences.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,9 +23,12 @@ from pyspark.sql import functions as F
 
 from triplane.llm.common import staged
 
-# Permitted sequence lengths in tokens, and what a sequence costs besides its tokens.
+# Permitted sequence lengths in tokens.
 CAPACITIES = (2_048, 4_096, 8_192, 16_384)
+# What a sequence costs besides its tokens, and the length at which attention
+# costs as much as all other work on a token.
 SEQUENCE_OVERHEAD = 64
+ATTENTION_LENGTH = 24_576
 # Pieces packed together in one task.
 PIECES_PER_GROUP = 50_000
 
@@ -33,19 +38,38 @@ def byte_tokens(text: Column) -> Column:
     return F.octet_length(text) + 1
 
 
-def pack_lengths(lengths: np.ndarray, capacities: tuple[int, ...],
-                 overhead: int = SEQUENCE_OVERHEAD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sequence number and offset for each piece, and each sequence's length."""
-    sizes = np.sort(np.asarray(capacities))
+def sequence_cost(size: int) -> float:
+    """The work of training on one sequence, in tokens of a very short one."""
+    return SEQUENCE_OVERHEAD + size + size * size / ATTENTION_LENGTH
+
+
+def _best_fit(lengths: np.ndarray, sizes: list[int],
+              preferred: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pack into new sequences of the ``preferred`` length, or of the one that
+    costs least each time."""
+    cost = [sequence_cost(size) for size in sizes]
     order = np.argsort(-lengths, kind="stable")
-    left = lengths[order][::-1].cumsum()[::-1]  # tokens from this piece on
+    falling = (-lengths[order]).tolist()
+    total = [0, *lengths[order].cumsum().tolist()]
     bin_of, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
     room: list[int] = []
     size: list[int] = []
     by_room: dict[int, list[int]] = {}
     open_rooms = 0  # bit r is set while some sequence has room r
-    for at, remaining in zip(order.tolist(), left.tolist()):
-        need = int(lengths[at])
+
+    def contents(held: int, capacity: int, after: int) -> int:
+        """What a new sequence would hold with the longest pieces to come that fit."""
+        while (after := bisect_left(falling, held - capacity, after)) < len(falling):
+            until = bisect_right(total, total[after] + capacity - held, after) - 1
+            held, after = held + total[until] - total[after], until
+        return held
+
+    def price(capacity: int, need: int, after: int) -> float:
+        held = contents(need, capacity, after)
+        return cost[bisect_left(sizes, held)] / held
+
+    for number_of_piece, at in enumerate(order.tolist()):
+        need = -falling[number_of_piece]
         fitting = open_rooms >> need
         if fitting:
             free = need + (fitting & -fitting).bit_length() - 1
@@ -53,8 +77,8 @@ def pack_lengths(lengths: np.ndarray, capacities: tuple[int, ...],
             if not by_room[free]:
                 open_rooms ^= 1 << free
         else:
-            allowed = sizes[sizes >= need]
-            free = int(allowed[np.argmin((allowed + overhead) / np.minimum(allowed, remaining))])
+            allowed = sizes[bisect_left(sizes, max(need, preferred or 0)):]
+            free = allowed[0] if preferred else min(allowed, key=lambda c: price(c, need, number_of_piece + 1))
             number = len(room)
             room.append(free)
             size.append(free)
@@ -63,7 +87,14 @@ def pack_lengths(lengths: np.ndarray, capacities: tuple[int, ...],
         by_room.setdefault(free, []).append(number)
         open_rooms |= 1 << free
     used = np.array(size, np.int64) - np.array(room, np.int64)
-    return bin_of, offset, sizes[np.searchsorted(sizes, used)]
+    return bin_of, offset, np.array(sizes)[np.searchsorted(sizes, used)]
+
+
+def pack_lengths(lengths: np.ndarray, capacities: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sequence number and offset for each piece, and each sequence's length."""
+    sizes = sorted(capacities)
+    plans = [_best_fit(lengths, sizes, preferred) for preferred in (None, *sizes)]
+    return min(plans, key=lambda plan: sum(map(sequence_cost, plan[2].tolist())))
 
 
 def pack(documents: DataFrame, tokens: Column | None = None, capacities: tuple[int, ...] = CAPACITIES,
@@ -75,7 +106,9 @@ def pack(documents: DataFrame, tokens: Column | None = None, capacities: tuple[i
     within the sequence, and the sequence's ``capacity``.  ``tokens`` is the
     number of tokens of a row, by default that of a byte-level model.  A null
     or empty text is one piece holding its end mark; a null or non-positive
-    number of tokens gives no piece.  Repeated rows are packed each.
+    number of tokens gives no piece.  Texts longer than the longest sequence are
+    cut into several pieces.  Repeated rows are packed each.  An empty table
+    gives an empty result.
     """
     largest = max(capacities)
     if tokens is None:
