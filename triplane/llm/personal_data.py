@@ -215,8 +215,9 @@ def find_personal_data(documents: DataFrame, judge: Judge) -> DataFrame:
     SHA-256 digest of the base spans and all ``spans``, written as
     ``kind:start:end`` in code points with the end exclusive.
 
-    A null text counts as empty and has no spans.  Repeated rows are each
-    returned; other columns are not read.
+    A null text counts as empty and has no spans.  Texts of any length are
+    searched whole.  Repeated rows are each returned; other columns are not
+    read.  An empty table gives an empty result.
     """
     rows = _candidates(documents)
     if judge.trees:
@@ -229,10 +230,9 @@ def find_personal_data(documents: DataFrame, judge: Judge) -> DataFrame:
             c["kind"].alias("kind"), c["end"].alias("end")))
         free = F.filter(scored, lambda c: judge.accepts(c["kind"], c["score"]))
         rows = rows.withColumn("free", free)
-        # Of overlapping additions the one with the highest score stays.
-        best = F.filter("free", lambda c: ~F.exists("free", lambda o: _overlaps(o, c) & (
-            F.struct(o["score"], o["start"], o["kind"], o["end"])
-            > F.struct(c["score"], c["start"], c["kind"], c["end"]))))
+        # From the highest score down, each addition stays that overlaps none before it.
+        best = F.aggregate(F.reverse(F.array_sort("free")), F.filter("free", lambda c: F.lit(False)), lambda kept, c: F.when(
+            F.exists(kept, lambda k: _overlaps(k, c)), kept).otherwise(F.concat(kept, F.array(c))))
     else:
         best = F.expr("cast(array() as array<struct<score: double, start: int, kind: int, end: int>>)")
 
