@@ -168,7 +168,8 @@ def identify(documents: DataFrame, trees: ContextTrees) -> DataFrame:
 
     ``score`` is the language's share of probability against the others.  A
     text that is null or has no letter gets ``und`` and score 0.  Rows that
-    repeat are each answered; other columns are not read.
+    repeat are each answered; other columns are not read.  Long texts are read
+    whole, in slices.  An empty table gives an empty result.
     """
     shared = share(documents.sparkSession, trees)
 

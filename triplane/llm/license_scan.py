@@ -227,7 +227,8 @@ def scan_licences(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``licences`` and the number of ``known_sentences`` of every row.
 
     A text that is null, empty or without notices has an empty list.  Repeated
-    rows are each returned; other columns are not read.
+    rows are each returned; other columns are not read.  Long texts are scanned
+    whole.  An empty table gives an empty result.
     """
 
     def scan(batches):

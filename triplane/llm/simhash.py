@@ -99,8 +99,9 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, radius: int
 
     Texts that are null or have no words share the fingerprint zero and are
     linked like others.  Rows that repeat are each returned.  A group in
-    which no row has an id has a null ``component_id``.  Other columns of
-    ``documents`` are not read.
+    which no row has an id has a null ``component_id``.  Long texts are read
+    whole.  Other columns of ``documents`` are not read.  An empty table gives an
+    empty result.
     """
     marked = staged(fingerprints(documents, size), "fingerprints")
     distinct = staged(marked.groupBy("bits").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")

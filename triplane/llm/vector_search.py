@@ -123,7 +123,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = SCALE)
     the range of a long; ties go to the smaller id.  Vectors that are null or
     hold a null or non-finite component take no part.  Of vectors of unequal
     size the shorter one counts as ending in zeros.  Rows that share an id
-    count once.  Other columns are not read.
+    count once.  Other columns are not read.  An empty table gives an empty result.
     """
     rows = whole_numbers(vectors, scale)
     order = [F.desc("length"), F.col("vec_id")]
