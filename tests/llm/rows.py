@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 # Extra columns whose names the operators also use themselves.
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score int, row int, key int, bits int"
 
@@ -21,3 +23,13 @@ def sentence(seed, n=30):
 ODD = [(1, None, "en"), (2, "", "en"), (3, "  \n\t ", None), (4, "...", "de"), (5, "a", None),
        (6, sentence(6) + "\n" + sentence(7), "en"), (6, sentence(6) + "\n" + sentence(7), "en"),
        (None, sentence(8), None), (9, "é" * 70_000, "fr"), (10, "x " * 40_000, "en"), (11, "😀 ß\u0000 ok", "de")]
+
+
+@pytest.fixture(scope="module")
+def odd(spark):
+    return documents(spark, ODD)
+
+
+@pytest.fixture(scope="module")
+def none(spark):
+    return documents(spark, [])

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from rows import ODD, sentence
+from rows import ODD, none, odd, sentence
 from triplane.llm import divergence
 
 

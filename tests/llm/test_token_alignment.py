@@ -7,7 +7,7 @@ from hashlib import sha256
 import pytest
 from tokenizers import Tokenizer
 
-from rows import ODD, documents, sentence
+from rows import ODD, documents, none, sentence
 from triplane.llm import token_alignment
 
 TEXTS = ["Hello world, it's 2024!", "naïve Straße 😀 <|endoftext|> <s> </s>", "  two  spaces\n\n\tand tabs ",
