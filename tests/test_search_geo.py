@@ -127,3 +127,16 @@ def test_points_parse(spark):
 def test_simple_lower_casing(spark):
     frame = spark.createDataFrame([("ΟΔΟΣ İstanbul",)], "v string")
     assert frame.select(search.tokens(F.col("v")).alias("t")).collect()[0]["t"] == ["οδοσ", "istanbul"]
+
+
+def joins(frame):
+    """Joins in the plan of a query.  Spark's driver keeps the plan and every
+    table it sends to all tasks, so their number decides its memory."""
+    return frame._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+
+
+def test_clauses_of_all_kinds_share_their_joins(spark, index):
+    q = queries(spark, (1, None, "", None, False, 0, [("must", "phrase", "red fox"), ("should", "prefix", "r"), ("should", "term", "fox")]))
+    found = search.clause_search(index, q)
+    assert set(scores(found)) == {(1, "d1")}
+    assert joins(found) <= 20

@@ -118,10 +118,10 @@ def query_tokens(queries: DataFrame, text_col: str = "query") -> DataFrame:
 
 def bm25_terms(postings: DataFrame, lengths: DataFrame, stats: DataFrame,
                wanted: DataFrame) -> DataFrame:
-    """Per (query_id, clause key..., doc_id, token): the BM25 contribution.
+    """The BM25 contribution of each ``wanted`` token to each document.
 
-    ``wanted`` rows are (query_id, key, field, token) -- the tokens each
-    query (or clause, via ``key``) looks for in a field.  df is taken per
+    ``wanted`` rows are (query_id, field, token) and any other columns, such
+    as a clause -- the tokens each query looks for in a field.  df is taken per
     (field, token) over the whole corpus, before any subject restriction.
     """
     needed = wanted.select("field", "token").distinct()
@@ -147,7 +147,7 @@ def scored_search(index: SearchIndex, queries: DataFrame, use_property: bool,
     """(query_id, doc_id, score) for query strings with OR-ed tokens."""
     field = search_field(queries) if use_property else F.lit(CATCH_ALL)
     wanted = (queries.select("query_id", field.alias("field"), F.explode(tokens(F.col("query"))).alias("token"))
-              .distinct().withColumn("key", F.lit(0)))
+              .distinct())
     terms = bm25_terms(index.postings, index.lengths, index.stats, wanted)
     hits = terms.groupBy("query_id", "doc_id").agg(F.sum("bm25").alias("score"))
     if restrict_subject:
@@ -158,26 +158,34 @@ def scored_search(index: SearchIndex, queries: DataFrame, use_property: bool,
 def subject_filter(hits: DataFrame, docs: DataFrame, queries: DataFrame) -> DataFrame:
     """Keep hits of queries without a subject, and hits of queries with one
     whose document's uri equals it."""
-    with_subject = queries.filter(F.col("subject").isNotNull()).select("query_id", "subject")
-    without = queries.filter(F.col("subject").isNull()).select("query_id")
-    allowed = (docs.select("doc_id", "uri").join(with_subject, F.col("uri") == F.col("subject"))
-               .select("query_id", "doc_id"))
-    free = hits.join(without, "query_id", "left_semi")
-    restricted = hits.join(allowed, ["query_id", "doc_id"], "left_semi")
-    return free.unionByName(restricted)
+    subjects = queries.select("query_id", "subject").distinct()
+    named = (docs.join(subjects.select(F.col("subject").alias("uri")), "uri", "left_semi")
+             .select("doc_id", F.col("uri").alias("subject"), F.lit(True).alias("_named")).distinct())
+    known = hits.join(subjects, "query_id").join(named, ["doc_id", "subject"], "left")
+    return known.filter(F.col("subject").isNull() | F.col("_named")).select(*hits.columns)
 
 
 # --- compound clauses ---------------------------------------------------------
 
 def clause_rows(queries: DataFrame) -> DataFrame:
-    """One row per clause: query_id, clause_no, occur, kind, text, field."""
+    """One row per clause: query_id, clause_no, occur, kind, text, field and the
+    number of clauses the query must meet (``need``)."""
     return queries.filter(F.col("clauses").isNotNull()).select(
         "query_id", search_field(queries).alias("field"),
+        F.size(F.filter("clauses", lambda c: c["occur"] == "must")).alias("need"),
         F.posexplode("clauses").alias("clause_no", "c"),
-    ).select("query_id", "field", "clause_no", F.col("c.occur").alias("occur"),
+    ).select("query_id", "field", "need", "clause_no", F.col("c.occur").alias("occur"),
              F.col("c.kind").alias("kind"), F.col("c.text").alias("text"))
 
 
+def as_clauses(queries: DataFrame) -> DataFrame:
+    """Queries without clauses as compound ones: their string is a term clause."""
+    whole = F.array(F.struct(F.lit("should").alias("occur"), F.lit("term").alias("kind"), F.col("query").alias("text")))
+    given = F.transform("clauses", lambda c: F.struct(
+        c["occur"].alias("occur"), c["kind"].alias("kind"), c["text"].alias("text")))
+    return queries.withColumn("clauses", F.coalesce(given, whole))
+
+
 def requested_tokens(index: SearchIndex, queries: DataFrame) -> DataFrame:
     """Every token that some request looks for, prefixes spelled out."""
     clauses = clause_rows(queries)
@@ -187,55 +195,51 @@ def requested_tokens(index: SearchIndex, queries: DataFrame) -> DataFrame:
         expand_prefixes(index.dictionary, prefixes).select("token")).distinct()
 
 
+def phrase_matches(postings: DataFrame, phrases: DataFrame) -> DataFrame:
+    """(query_id, clause_no, doc_id) of values that hold all tokens of a phrase
+    in a row.  ``phrases`` has a row per token with its ``offset`` and their number."""
+    places = postings.join(phrases, ["field", "token"]).select(
+        "query_id", "clause_no", "doc_id", "value_no", "length", "offset", F.explode("positions").alias("pos"))
+    starts = places.groupBy("query_id", "clause_no", "length", "doc_id", "value_no", (F.col("pos") - F.col("offset")).alias("start"))
+    return starts.agg(F.size(F.collect_set("offset")).alias("found")).filter("found = length").select(
+        "query_id", "clause_no", "doc_id")
+
+
 def clause_search(index: SearchIndex, queries: DataFrame) -> DataFrame:
     """(query_id, doc_id, score) for must / should / must_not clauses of
-    terms, phrases and prefixes, subject restriction applied."""
+    terms, phrases and prefixes, subject restriction applied.
+
+    Every way to meet a clause gives rows of one table, which is grouped once
+    by clause and once by query.
+    """
     clauses = clause_rows(queries)
-    docs, postings, lengths, stats = index.docs, index.postings, index.lengths, index.stats
-
-    # Term and phrase clauses: their analysed tokens, with offsets for phrases.
-    clause_tokens = clauses.filter(F.col("kind").isin("term", "phrase")).select(
-        "query_id", "clause_no", "field", "kind",
-        F.posexplode(tokens(F.col("text"))).alias("offset", "token"))
-    wanted = clause_tokens.select("query_id", F.col("clause_no").alias("key"), "field", "token").distinct()
-    terms = bm25_terms(postings, lengths, stats, wanted).withColumnRenamed("key", "clause_no")
-    token_score = terms.groupBy("query_id", "clause_no", "doc_id").agg(F.sum("bm25").alias("score"))
-
-    term_match = (token_score.join(clauses.filter(F.col("kind") == "term").select("query_id", "clause_no"),
-                                   ["query_id", "clause_no"], "left_semi"))
-
-    phrase_tokens = clause_tokens.filter(F.col("kind") == "phrase")
-    n_tokens = phrase_tokens.groupBy("query_id", "clause_no").agg(F.count("*").alias("k"))
-    occurrences = (postings.join(phrase_tokens, ["field", "token"])
-                   .select("query_id", "clause_no", "doc_id", "field", "value_no", "offset",
-                           F.explode("positions").alias("pos")))
-    starts = (occurrences.groupBy("query_id", "clause_no", "doc_id", "value_no", (F.col("pos") - F.col("offset")).alias("start"))
-              .agg(F.count_distinct("offset").alias("found")))
-    phrase_docs = (starts.join(n_tokens, ["query_id", "clause_no"])
-                   .filter(F.col("found") == F.col("k"))
-                   .select("query_id", "clause_no", "doc_id").distinct())
-    phrase_match = phrase_docs.join(token_score, ["query_id", "clause_no", "doc_id"])
-
-    prefixes = clauses.filter(F.col("kind") == "prefix").select(
+    words = tokens(F.col("text"))
+    spelled = clauses.filter(F.col("kind").isin("term", "phrase")).select(
+        "query_id", "clause_no", "field", "kind", F.size(words).alias("length"), F.posexplode(words).alias("offset", "token"))
+    wanted = spelled.select("query_id", "clause_no", "kind", "field", "token").distinct()
+    scored = bm25_terms(index.postings, index.lengths, index.stats, wanted).select(
+        "query_id", "clause_no", "doc_id", "bm25", (F.col("kind") == "term").alias("met"))
+    phrases = phrase_matches(index.postings, spelled.filter("kind = 'phrase'"))
+
+    prefixes = clauses.filter("kind = 'prefix'").select(
         "query_id", "clause_no", "field", simple_lower(F.col("text")).alias("prefix"))
-    expanded = expand_prefixes(index.dictionary, prefixes).select("query_id", "clause_no", "field", "token")
-    prefix_match = (postings.select("field", "token", "doc_id").join(expanded, ["field", "token"])
-                    .select("query_id", "clause_no", "doc_id").distinct()
-                    .withColumn("score", F.lit(1.0)))
-
-    matched = term_match.unionByName(phrase_match).unionByName(prefix_match)
-    flagged = matched.join(clauses.select("query_id", "clause_no", "occur"), ["query_id", "clause_no"])
+    begun = index.postings.join(expand_prefixes(index.dictionary, prefixes), ["field", "token"])
+
+    met = scored
+    for rows in (phrases, begun):
+        met = met.unionByName(rows.select("query_id", "clause_no", "doc_id", F.lit(0.0).alias("bm25"), F.lit(True).alias("met")))
+    met = met.groupBy("query_id", "clause_no", "doc_id").agg(F.sum("bm25").alias("bm25"), F.max("met").alias("met"))
+    flagged = met.filter("met").join(clauses.select("query_id", "clause_no", "occur", "kind", "need"), ["query_id", "clause_no"])
+    score = F.when(F.col("kind") == "prefix", 1.0).otherwise(F.col("bm25"))
     per_doc = flagged.groupBy("query_id", "doc_id").agg(
-        F.count_distinct(F.when(F.col("occur") == "must", F.col("clause_no"))).alias("musts"),
+        F.max("need").alias("need"),
+        F.count(F.when(F.col("occur") == "must", 1)).alias("musts"),
         F.count(F.when(F.col("occur") == "should", 1)).alias("shoulds"),
         F.count(F.when(F.col("occur") == "must_not", 1)).alias("nots"),
-        F.sum(F.when(F.col("occur") != "must_not", F.col("score")).otherwise(0.0)).alias("score"),
+        F.sum(F.when(F.col("occur") != "must_not", score).otherwise(0.0)).alias("score"),
     )
-    needs = clauses.groupBy("query_id").agg(F.count(F.when(F.col("occur") == "must", 1)).alias("need"))
-    ok = ((F.col("nots") == 0) & (F.col("musts") == F.col("need"))
-          & ((F.col("need") > 0) | (F.col("shoulds") > 0)))
-    hits = per_doc.join(needs, "query_id").filter(ok).select("query_id", "doc_id", "score")
-    return subject_filter(hits, docs, queries)
+    hits = per_doc.filter("nots = 0 and musts = need and (need > 0 or shoulds > 0)").select("query_id", "doc_id", "score")
+    return subject_filter(hits, index.docs, queries)
 
 
 # --- highlighting -------------------------------------------------------------
@@ -251,7 +255,7 @@ def highlight(index: SearchIndex, hits: DataFrame, queries: DataFrame) -> DataFr
                 .filter(F.col("property").isNull() | (F.col("property") == F.col("field")))
                 .join(hits.select("query_id", "doc_id"), ["query_id", "doc_id"], "left_semi")
                 .select("query_id", "doc_id", "field", "value_no").distinct())
-    shown = docs.join(relevant.select("doc_id").distinct(), "doc_id", "left_semi")
+    shown = docs.join(hits.join(queries, "query_id", "left_semi"), "doc_id", "left_semi")
     values = field_values(shown).filter(F.col("field") != CATCH_ALL)
     out = relevant.join(values, ["doc_id", "field", "value_no"]).join(wanted, "query_id")
     pieces = F.regexp_extract_all("value", F.lit(TOKEN_PATTERN + "|(?s:.)"), F.lit(0))

@@ -37,6 +37,13 @@ def _queries(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "text_queries")
 
 
+def requested_index(spark: SparkSession, index: search.SearchIndex, queries: DataFrame) -> search.SearchIndex:
+    """An index with only the postings of words that some request asks for,
+    written once: every step of a batch reads these few instead of all."""
+    asked = index.postings.join(search.requested_tokens(index, queries), "token", "left_semi")
+    return search.SearchIndex(index.docs, doc_plans.stage(spark, asked, "postings"), index.lengths, index.stats)
+
+
 def text_postings(spark: SparkSession, folder: str) -> DataFrame:
     return _index(spark, folder).postings
 
@@ -119,7 +126,7 @@ def search_subject(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_clauses(spark: SparkSession, folder: str) -> DataFrame:
     queries = _queries(spark, folder).filter(F.col("clauses").isNotNull())
-    return search.clause_search(_index(spark, folder), queries)
+    return search.clause_search(requested_index(spark, _index(spark, folder), queries), queries)
 
 
 def search_highlight(spark: SparkSession, folder: str) -> DataFrame:
