@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from triplane.functions import geo as G
 from triplane.operators import documents as docs
 from triplane.operators import geo, ranking, search
+from triplane.plans import search as search_plans
 
 QUERY_SCHEMA = ("query_id bigint, subject string, query string, property string, highlight boolean, "
                 "max_docs int, clauses array<struct<occur string, kind string, text string>>")
@@ -140,3 +141,16 @@ def test_clauses_of_all_kinds_share_their_joins(spark, index):
     found = search.clause_search(index, q)
     assert set(scores(found)) == {(1, "d1")}
     assert joins(found) <= 20
+
+
+def test_a_batch_stays_one_small_plan(spark, index):
+    q = queries(
+        spark,
+        (1, None, "red", None, False, 0, None),
+        (2, "d1", "fox", "name", False, 0, None),
+        (3, None, "", None, False, 0, [("must", "phrase", "red fox"), ("should", "prefix", "r")]),
+        (4, "d3", "", None, False, 0, [("must_not", "term", "hen"), ("must", "term", "fox")]),
+    )
+    found = search_plans.batch_hits(index, q)
+    assert set(scores(found)) == {(1, "d1"), (1, "d2"), (2, "d1"), (3, "d1"), (4, "d3")}
+    assert joins(found) <= 20

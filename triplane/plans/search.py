@@ -152,14 +152,13 @@ def search_top_k(spark: SparkSession, folder: str) -> DataFrame:
 def batch_hits(index: search.SearchIndex, queries: DataFrame) -> DataFrame:
     """Hits of every request: clauses when given, else the query string on
     its property or the catch-all text; subject restriction applied."""
-    plain = queries.filter(F.col("clauses").isNull())
-    compound = queries.filter(F.col("clauses").isNotNull())
-    return search.scored_search(index, plain, True, True).unionByName(search.clause_search(index, compound))
+    return search.clause_search(index, search.as_clauses(queries))
 
 
 def search_count(spark: SparkSession, folder: str) -> DataFrame:
     queries = _queries(spark, folder)
-    counts = batch_hits(_index(spark, folder), queries).groupBy("query_id").agg(
+    index = requested_index(spark, _index(spark, folder), queries)
+    counts = batch_hits(index, queries).groupBy("query_id").agg(
         F.count_distinct("doc_id").alias("n_hits"))
     return (queries.select("query_id").join(counts, "query_id", "left")
             .select("query_id", F.coalesce(F.col("n_hits"), F.lit(0)).cast("bigint").alias("n_hits")))
