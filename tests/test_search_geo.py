@@ -154,3 +154,11 @@ def test_a_batch_stays_one_small_plan(spark, index):
     found = search_plans.batch_hits(index, q)
     assert set(scores(found)) == {(1, "d1"), (1, "d2"), (2, "d1"), (3, "d1"), (4, "d3")}
     assert joins(found) <= 20
+
+
+def test_subjects_are_checked_in_one_pass_over_the_hits(spark, index):
+    q = queries(spark, (1, None, "", None, False, 0, None), (2, "d1", "", None, False, 0, None))
+    hits = spark.range(1, 3).selectExpr("id as query_id", "explode(array('d1', 'd2')) as doc_id", "1.0D as score")
+    kept = search.subject_filter(hits, index.docs, q)
+    assert set(scores(kept)) == {(1, "d1"), (1, "d2"), (2, "d1")}
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1

@@ -127,12 +127,10 @@ def best_plain_hits(part: Segments, dictionary: DataFrame, queries: DataFrame) -
 
 def answer_texts(part: Segments, queries: DataFrame) -> DataFrame:
     """Ranked hits of text requests of any kind, with highlighted values."""
-    index = open_index(part)
-    # The postings of all words asked for are read once.
-    index.postings = doc_plans.stage(part.spark, index.postings.join(
-        search.requested_tokens(index, queries), "token", "left_semi"), "postings")
+    whole = open_index(part)
+    index = search_plans.requested_index(part.spark, whole, queries)
     free = F.col("clauses").isNull() & F.col("subject").isNull()
-    hits = best_plain_hits(part, index.dictionary, queries.filter(free)).unionByName(
+    hits = best_plain_hits(part, whole.dictionary, queries.filter(free)).unionByName(
         search_plans.batch_hits(index, queries.filter(~free)))
     return search_plans.answers(index, queries, doc_plans.stage(part.spark, hits, "hits"))
 
@@ -169,7 +167,7 @@ def search_misspelt(spark: SparkSession, store: str, queries: DataFrame) -> Data
     index = open_index(Segments(spark, store))
     words = queries.select("query_id", search.search_field(queries).alias("field"), F.explode(
         F.array_distinct(search.tokens(F.col("query")))).alias("word"))
-    meant = dictionary.expand_misspelt(index.dictionary, words)
+    meant = doc_plans.stage(spark, dictionary.expand_misspelt(index.dictionary, words), "meant")
     part = 1 - F.col("edits") / F.least(F.length("word"), F.length("token"))
     terms = search.bm25_terms(index.postings, index.lengths, index.stats, meant.withColumn("part", part))
     best = terms.groupBy("query_id", "doc_id", "word").agg(F.max(F.col("bm25") * F.col("part")).alias("score"))
