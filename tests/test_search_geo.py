@@ -162,3 +162,9 @@ def test_subjects_are_checked_in_one_pass_over_the_hits(spark, index):
     kept = search.subject_filter(hits, index.docs, q)
     assert set(scores(kept)) == {(1, "d1"), (1, "d2"), (2, "d1")}
     assert kept._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+
+
+def test_a_batch_keeps_the_postings_it_asks_for(spark, index):
+    q = queries(spark, (1, None, "Red", None, True, 0, None), (2, None, "", None, False, 0, [("must", "prefix", "de")]))
+    kept = search_plans.requested_index(spark, index, q)
+    assert {r["token"] for r in kept.postings.select("token").collect()} == {"red", "den"}

@@ -178,5 +178,5 @@ def answers(index: search.SearchIndex, queries: DataFrame, hits: DataFrame) -> D
 
 def search_query_batch(spark: SparkSession, folder: str) -> DataFrame:
     queries = _queries(spark, folder)
-    index = _index(spark, folder)
-    return answers(index, queries, batch_hits(index, queries))
+    index = requested_index(spark, _index(spark, folder), queries)
+    return answers(index, queries, doc_plans.stage(spark, batch_hits(index, queries), "hits"))
