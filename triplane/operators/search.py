@@ -129,7 +129,8 @@ def bm25_terms(postings: DataFrame, lengths: DataFrame, stats: DataFrame,
     tf = hits.groupBy("field", "token", "doc_id").agg(F.sum(F.size("positions")).alias("tf"))
     df = tf.groupBy("field", "token").agg(F.count("*").alias("df"))
     scored = (tf.join(df, ["field", "token"])
-              .join(lengths, ["doc_id", "field"])
+              # Field lengths are far larger in memory than their files, too large to broadcast.
+              .join(lengths.hint("merge"), ["doc_id", "field"])
               .join(stats, "field"))
     idf = F.log(1 + (F.col("N") - F.col("df") + 0.5) / (F.col("df") + 0.5))
     norm = F.col("tf") + K1 * (1 - B + B * F.col("dl") / F.col("avgdl"))
