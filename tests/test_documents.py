@@ -93,3 +93,16 @@ def test_documents_by_subject_and_graph(spark):
         "s string, p string, o string, o_kind string, o_datatype string, o_lang string, g string")
     rows = {r["doc_id"]: r for r in docs.documents_by_subject(literals, by_context=True).collect()}
     assert set(rows) == {"s", "s g"} and rows["s g"]["context"] == "g" and rows["s g"]["text"] == ["c"]
+
+
+def test_each_write_meets_the_next_clear_of_its_graph(spark, stored):
+    base = dt.datetime(2026, 1, 1)
+    clear, put = ("clear_contexts", None, None, None, None, None, [None, "g"]), ("put", "a", "a", None, {"n": ["z"]}, None, None)
+    # One request every 25 minutes: the next clear comes in the same hour or days later.
+    steps = [clear] * 5 + [put] + [clear] * 5 + [put] + [("merge", "b", "b", "g", {"n": ["y"]}, None, None)] + [put] * 200 + [clear] * 9
+    log = spark.createDataFrame([(i + 1, base + dt.timedelta(minutes=25 * i), *s) for i, s in enumerate(steps)], OPS_SCHEMA)
+    replayed = docs.apply_requests(stored, log, ("put", "merge", "clear_contexts"))
+    deleted = docs.outcomes(replayed).filter("outcome = 'deleted'").collect()
+    assert sorted((r["doc_id"], r["op_id"]) for r in deleted) == [("a", 1), ("a", 7), ("a", 214), ("b", 214)]
+    found = docs._clear_rows(stored, docs._clear_items(log), docs._request_rows(log)).collect()
+    assert sorted((r["doc_id"], r["op_id"]) for r in found) == [("a", 1), ("a", 7), ("a", 214), ("b", 214)]
