@@ -377,3 +377,26 @@ def test_common_notices_are_known_in_comments_too(notice):
         found = license_scan.licences(text)
         assert [x["licence"] for x in found] == [NOTICES[notice]], text
         assert 0 <= found[0]["start"] < found[0]["end"] <= len(text)
+
+
+def test_personal_data_is_learned_from_every_example(spark, monkeypatch):
+    from triplane.llm import personal_data
+
+    class Learned(Exception):
+        pass
+
+    class Recorder:
+        def __init__(self, **settings):
+            pass
+
+        def fit(self, examples):
+            raise Learned(examples.filter("label = 0").count())
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Recorder)
+    # Made-up addresses and card numbers with a wrong check digit.
+    documents = spark.range(4000).selectExpr(
+        "id as doc_id", "concat('Write to user', id, '@example.org, not 1234 5678 9012 3456.') as text")
+    with pytest.raises(Learned) as learned:
+        personal_data.train(documents)
+    # Two candidates of each text can be no personal data; a quarter is held back.
+    assert 5800 < learned.value.args[0] < 6200
