@@ -195,6 +195,20 @@ def changed(draw, line, edits):
     return copy
 
 
+def test_lines_of_crowded_buckets_meet(spark):
+    # Made-up lines that share 14 of 20 words, so hundreds meet in a bucket; only the two of a family are alike.
+    common, texts = ["characteristically", "internationalization", *sentence(0, 12).split()], []
+    for family in range(300):
+        name = f"q{chr(97 + family // 20)}{chr(97 + family % 20)}"
+        own = [word + name for word in sentence(family + 1, 6).split()]
+        texts += [" ".join([*common, *own]), " ".join([*common, *own[:-1], "other"])]
+    rows = documents(spark, [(k, text, None) for k, text in enumerate(texts)])
+    kept = {r["doc_id"] for r in lines.drop_repeated_lines(rows).collect()}
+    firsts = set(range(0, 600, 2))
+    # Fingerprints of very few copies have no block in common.
+    assert firsts <= kept and len(kept - firsts) <= 6
+
+
 @pytest.mark.parametrize("hardest, found", [(False, 0.9), (True, 0.8)])
 def test_near_lines_are_found(spark, hardest, found):
     # Lines of 10 to 40 made-up words, with copies up to the limit, or most of them just at it and beyond.
