@@ -2,9 +2,11 @@
 
 import gzip
 import os
+import threading
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.conftest import lines_frame
@@ -220,3 +222,18 @@ def test_refreshed_search_index_equals_a_new_one(spark, small_tables):
     hits = [{(r["query_id"], r["doc_id"]): round(r["score"], 9) for r in search.scored_search(
         search_plans.published_index(spark, s), queries, False, False).collect()} for s in (store, anew)]
     assert hits[0] == hits[1] and hits[0]
+
+
+def test_tables_of_a_load_are_written_side_by_side(spark, monkeypatch):
+    """Every table but the stage waits until the others are being written too."""
+    store = bulk.new_store(spark)
+    write, together = DataFrameWriter.parquet, threading.Barrier(len(bulk.TABLES))
+
+    def waiting(writer, path, *options, **named):
+        if path.startswith(store) and "/stage/" not in path:
+            together.wait(timeout=60)
+        write(writer, path, *options, **named)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", waiting)
+    bulk.write_load(spark, quads.line_set(lines_frame(spark, GRAPH)).coalesce(1), store, report=False)
+    assert bulk.stored_tables(spark, store)["indexes"]["index_spoc"].count() == 9
