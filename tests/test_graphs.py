@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import lines_frame
 from triplane.operators import documents as doc_ops
-from triplane.operators import geo, quads, search
+from triplane.operators import geo, indexes, quads, search
 from triplane.plans import bulk, docs, files, graphs, snapshots
 from triplane.plans import geo as geo_plans
 from triplane.plans import search as search_plans
@@ -237,3 +237,16 @@ def test_tables_of_a_load_are_written_side_by_side(spark, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "parquet", waiting)
     bulk.write_load(spark, quads.line_set(lines_frame(spark, GRAPH)).coalesce(1), store, report=False)
     assert bulk.stored_tables(spark, store)["indexes"]["index_spoc"].count() == 9
+
+
+def test_dropping_graphs_keeps_the_order_of_the_indexes(spark):
+    """Nothing is staged to be sorted anew, and every file is in key order."""
+    store = bulk.new_store(spark)
+    graphs.load_graphs(spark, store, quads.line_set(lines_frame(spark, GRAPH)))
+    graphs.drop_graphs_from(spark, store, ["x:g1"])
+    assert snapshots.list_names(spark, f"{store}/stage") == ["load=1"]
+    for name, order in indexes.INDEX_ORDERS.items():
+        files_of = defaultdict(list)
+        for row in spark.read.parquet(f"{store}/{name}/load=2").select("_metadata.file_path", *order).collect():
+            files_of[row[0]].append([bytes(key or b"") for key in row[1:]])
+        assert files_of and all(keys == sorted(keys) for keys in files_of.values())
